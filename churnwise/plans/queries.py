@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import (acceptance, incremental, kpis, normalize, quality,
-                                 scoring)
+from churnwise.operators import (acceptance, churn_model, incremental, kpis, normalize,
+                                 quality, scoring)
 from churnwise.plans.layers import Layers
 from churnwise.plans.settings import RunSettings
 from churnwise.sources.inputs import SourceTables
@@ -270,3 +270,10 @@ def orphan_rows(spark, source_dir):
 def required_columns_report(extract: DataFrame) -> DataFrame:
     """Missing required columns of an extract, ranked by name."""
     return normalize.missing_column_report(extract)
+
+
+def churn_propensity_model(spark, source_dir):
+    """Churn probability of every active customer from a model fitted on all customers."""
+    lay = layers(spark, source_dir)
+    return churn_model.churn_propensity(lay.user_profile, lay.raw_subscriptions, lay.fact_daily_activity,
+                                        lay.fact_monthly_billing, lay.fact_daily_support, DEFAULTS.as_of)

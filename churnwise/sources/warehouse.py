@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,18 +36,23 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def write_counted(df: DataFrame, path: str, mode: str, partition_by=None, sort_within=None,
                   fmt: str = "parquet", options=None) -> int:
-    """Write ``df`` and return its row count, observed during the same job."""
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if sort_within:
-        observed = observed.sortWithinPartitions(*sort_within)
-    writer = observed.write.mode(mode).format(fmt)
+    """Write ``df`` and return the number of rows now under ``path``.
+
+    The count reads the written files back: for Parquet that touches only the
+    footers. (An ``observe`` metric would avoid the read but leaves the session
+    unable to ship closures that capture it, which Spark ML does.)
+    """
+    out = df.sortWithinPartitions(*sort_within) if sort_within else df
+    writer = out.write.mode(mode).format(fmt)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return int(obs.get["rows"])
+    reader = df.sparkSession.read.format(fmt)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return int(reader.load(path).count())
 
 
 @dataclass
@@ -117,7 +122,8 @@ class Warehouse:
         path = self.current_path(table)
         if path is None:
             return write_counted(df, self._next_path(table), "errorifexists", partition_by=partition_by)
-        return write_counted(df, path, "append", partition_by=partition_by)
+        before = self.spark.read.parquet(path).count()
+        return write_counted(df, path, "append", partition_by=partition_by) - before
 
     def truncate(self, table: str, schema: StructType | None = None) -> None:
         """Publish an empty snapshot."""
@@ -129,3 +135,39 @@ class Warehouse:
     def row_count(self, table: str) -> int:
         path = self.current_path(table)
         return 0 if path is None else self.spark.read.parquet(path).count()
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A table written but not yet published."""
+
+    table: str
+    path: str
+    rows: int
+
+
+def stage(wh: Warehouse, table: str, df: DataFrame, run_id: str, partition_by=None,
+          sort_within=None) -> Staged:
+    """Write ``df`` under the warehouse's staging folder; readers do not see it yet."""
+    schema = wh.schemas.get(table)
+    if schema is not None:
+        df = conform(df, schema)
+    path = f"{wh.root.rstrip('/')}/_staging/{run_id}/{table}"
+    rows = write_counted(df, path, "errorifexists", partition_by=partition_by, sort_within=sort_within)
+    return Staged(table, path, rows)
+
+
+def read_staged(wh: Warehouse, staged: Staged) -> DataFrame:
+    df = wh.spark.read.parquet(staged.path)
+    schema = wh.schemas.get(staged.table)
+    return conform(df, schema) if schema is not None else df
+
+
+def publish(wh: Warehouse, staged: Staged) -> None:
+    """Make a staged table the table's current snapshot (one rename)."""
+    fs, table_dir = _hadoop_fs(wh.spark, wh._table_dir(staged.table))
+    fs.mkdirs(table_dir)
+    target = wh.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(wh._next_path(staged.table))
+    source = wh.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged.path)
+    if not fs.rename(source, target):
+        raise OSError(f"could not publish {staged.path} as {target.toString()}")
