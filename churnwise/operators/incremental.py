@@ -141,3 +141,16 @@ def pack_event_properties(stg: DataFrame, profile: DataFrame) -> DataFrame:
         F.col("usage_score").alias("usage_score"),
         feature.alias("feature")))
     return joined.select("event_id", packed.alias("properties"))
+
+
+def ticket_keys(tickets: DataFrame) -> DataFrame:
+    """A repeatable key per distinct ticket row: ``tkt_<user>_<yyyyMMddHHmm>``.
+
+    Two tickets of one user in the same minute share a key; the idempotent
+    append then keeps the first.
+    """
+    distinct = tickets.select("ticket_id", "user_id", "created_at", "category", "resolved_at", "csat").distinct()
+    return distinct.select(
+        "ticket_id",
+        F.concat_ws("_", F.lit("tkt"), F.col("user_id"),
+                    calendar.wall_clock_minute_digits(F.col("created_at"))).alias("record_key"))

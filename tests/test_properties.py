@@ -185,3 +185,26 @@ def test_keyed_upsert(spark):
     assert sorted(tuple(r) for r in merged.collect()) == [("a", 1), ("b", 3), ("c", 4)]
     again = incremental.keyed_upsert(merged, updates, ["k"])
     assert sorted(tuple(r) for r in again.collect()) == [("a", 1), ("b", 3), ("c", 4)]
+
+
+def test_ticket_keys(spark):
+    tickets = spark.createDataFrame(
+        [("x", "U", dt.datetime(2024, 1, 1, 10, 5, 59), "bug", None, None),
+         ("y", "U", dt.datetime(2024, 1, 1, 10, 5, 1), "billing", None, 3)],
+        "ticket_id string, user_id string, created_at timestamp_ntz, category string, "
+        "resolved_at timestamp_ntz, csat int")
+    keys = {r["ticket_id"]: r["record_key"] for r in incremental.ticket_keys(tickets).collect()}
+    assert keys == {"x": "tkt_U_202401011005", "y": "tkt_U_202401011005"}
+
+
+def test_csv_scan_binds_by_header(spark, tmp_path):
+    from churnwise.sources.csv_extract import csv_scan
+    path = tmp_path / "extract.csv"
+    # A made-up extract with reordered and extra columns and a doubled quote.
+    path.write_text(
+        "nps_score,customer_id,industry,region,signup_date,plan_type,monthly_revenue,churned,renewal_date,"
+        "sales_rep,usage_score,account_notes\n"
+        '7,C1,"Retail, ""big""",NA,2024-01-01,Pro,10.00,0,2025-01-01,rep_1,50,"note"\n')
+    typed = normalize.typed_extract(csv_scan(spark, str(path))).first()
+    assert typed["customer_id"] == "C1" and typed["industry"] == 'Retail, "big"'
+    assert typed["region"] is None and typed["nps_score"] == 7
