@@ -48,37 +48,38 @@ def active_customers(spine: DataFrame, stg_subscriptions: DataFrame) -> DataFram
 
     A subscription covers day d when start_date <= d and (end_date is NULL or
     end_date > d). Instead of joining every subscription to every day, each
-    subscription, clipped to the spine, contributes +1 at its start and -1 at
-    its end. Deltas are summed per (user, day) first, so a user has at most one
-    row per day however many subscriptions it holds; a running sum per user
-    then finds the days on which the user becomes covered or uncovered, and a
-    running sum of those changes over the spine gives the distinct count.
+    subscription contributes +1 at its start and -1 at its end. Deltas are
+    summed per (user, day) first, so a user has at most one row per calendar
+    day however many subscriptions it holds; a running sum per user finds the
+    days on which the user becomes covered or uncovered, and those changes,
+    summed per day, are bounded by the calendar. One running sum over the
+    spine days and the change days then gives the distinct count; it reads the
+    spine once and needs no bounds.
     """
-    lo_hi = spine.agg(F.min("date_day").alias("lo"), F.max("date_day").alias("hi"))
-    lo, hi = lo_hi.select("lo").scalar(), lo_hi.select("hi").scalar()
-    end_cap = F.date_add(hi, 1)
-    clipped = stg_subscriptions.select(
-        "user_id",
-        F.greatest(F.col("start_date"), lo).alias("s"),
-        F.least(F.coalesce(F.col("end_date"), end_cap), end_cap).alias("e"),
-    ).where(F.col("s") < F.col("e"))
-    deltas = (clipped.select("user_id", F.col("s").alias("d"), F.lit(1).alias("delta"))
-              .unionByName(clipped.select("user_id", F.col("e").alias("d"), F.lit(-1).alias("delta")))
+    intervals = stg_subscriptions.select(
+        "user_id", F.col("start_date").alias("s"), F.col("end_date").alias("e"),
+    ).where(F.col("s").isNotNull() & (F.col("e").isNull() | (F.col("s") < F.col("e"))))
+    deltas = (intervals.select("user_id", F.col("s").alias("d"), F.lit(1).alias("delta"))
+              .unionByName(intervals.where(F.col("e").isNotNull())
+                           .select("user_id", F.col("e").alias("d"), F.lit(-1).alias("delta")))
               .groupBy("user_id", "d").agg(F.sum("delta").alias("delta"))
               .where(F.col("delta") != F.lit(0)))
     per_user = Window.partitionBy("user_id").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
     covered = deltas.withColumn("after", F.sum("delta").over(per_user))
+    before = F.col("after") - F.col("delta")
     changes = covered.select(
-        "d",
-        (F.when((F.col("after") - F.col("delta") <= 0) & (F.col("after") > 0), 1)
-         .when((F.col("after") - F.col("delta") > 0) & (F.col("after") <= 0), -1)
-         .otherwise(0)).alias("change"))
-    per_day = changes.groupBy(F.col("d").alias("date_day")).agg(F.sum("change").alias("change"))
-    over_spine = Window.orderBy("date_day").rowsBetween(Window.unboundedPreceding, 0)
-    days = spine.select("date_day").join(F.broadcast(per_day), "date_day", "left")
-    running = days.select("date_day", F.sum(F.coalesce(F.col("change"), F.lit(0))).over(over_spine)
-                          .cast("long").alias("active_customers"))
-    return running.where(F.col("active_customers") > 0)
+        "d", F.when((before <= 0) & (F.col("after") > 0), 1)
+        .when((before > 0) & (F.col("after") <= 0), -1).otherwise(0).alias("change"))
+    per_day = (changes.groupBy(F.col("d").alias("date_day")).agg(F.sum("change").alias("change"))
+               .select("date_day", "change", F.lit(False).alias("on_spine")))
+    days = spine.select("date_day", F.lit(0).cast("long").alias("change"), F.lit(True).alias("on_spine"))
+    merged = (days.unionByName(per_day).groupBy("date_day")
+              .agg(F.sum("change").alias("change"), F.max("on_spine").alias("on_spine")))
+    in_order = Window.orderBy("date_day").rowsBetween(Window.unboundedPreceding, 0)
+    running = merged.select("date_day", "on_spine",
+                            F.sum("change").over(in_order).cast("long").alias("active_customers"))
+    return running.where(F.col("on_spine") & (F.col("active_customers") > 0)).select(
+        "date_day", "active_customers")
 
 
 def daily_signups(users: DataFrame) -> DataFrame:

@@ -19,13 +19,13 @@ def user_daily(spine: DataFrame, users: DataFrame, activity: DataFrame, support:
     """Dense user-by-day panel of the recent spine days.
 
     The spine is a contiguous range, so each user row expands to its days with
-    ``explode(sequence(...))`` over the range's two bounds (scalar subqueries)
-    rather than a join. Both facts are filtered to the same days before the
+    ``explode(sequence(...))`` over the range's two bounds rather than a join;
+    the bounds are two dates computed once. Both facts are filtered to the same days before the
     two left joins on (day, user), so their scans prune by date.
     """
-    days = recent_days(spine, as_of, days_back)
-    lo = days.agg(F.min("date_day")).scalar()
-    hi = days.agg(F.max("date_day")).scalar()
+    first_day, last_day = recent_days(spine, as_of, days_back).agg(
+        F.min("date_day"), F.max("date_day")).first()
+    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     grid = users.select(
         F.explode(calendar.day_range(lo, hi)).alias("date_day"),
         "user_id", "industry", "region", "sales_rep", "signup_date",

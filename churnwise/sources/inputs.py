@@ -45,11 +45,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Hash-spread a scan that arrives in fewer tasks than the session has cores.
+
+    A Parquet file of one row group is read by one task, so every per-row step
+    before the first shuffle (JSON checks, map-side sorts) would run on one
+    core. Large inputs arrive in many splits and are left as they are. Rows are
+    spread by their row index, which needs no sort and keeps even the copies of
+    a single key apart.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.col(ARRIVAL).getField("pos"))
+
+
 def read_feed(spark: SparkSession, folder: str, name: str, columns=None) -> DataFrame:
     df = read_table(spark, folder, name)
     if columns is not None:
         df = df.select(*columns)
-    return with_arrival(df)
+    return spread(with_arrival(df), spark)
 
 
 @dataclass(frozen=True)
