@@ -85,6 +85,40 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
         F.col("copies").cast("long"), F.col("versions").cast("long"))
 
 
+def unique_violations(df: DataFrame, keys, table: str) -> DataFrame:
+    """(check, detail) rows for duplicate or NULL keys of ``df``."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    bad = check_unique(df, keys)
+    detail = F.to_json(F.struct(*[F.col(k) for k in keys], F.col("rows")))
+    return bad.select(F.lit(f"{table}: duplicate or NULL key {keys}").alias("check"), detail.alias("detail"))
+
+
+def null_violations(df: DataFrame, columns, table: str) -> DataFrame:
+    cond = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+    return df.where(cond).select(F.lit(f"{table}: NULL in {list(columns)}").alias("check"),
+                                 F.to_json(F.struct(*[F.col(c) for c in columns])).alias("detail"))
+
+
+def reference_violations(child: DataFrame, parent: DataFrame, child_key: str, table: str,
+                         parent_key: str | None = None) -> DataFrame:
+    orphans = check_references(child.select(child_key), parent, child_key, parent_key)
+    return orphans.select(F.lit(f"{table}.{child_key} has no parent").alias("check"),
+                          F.col(child_key).cast("string").alias("detail"))
+
+
+def require_none(violations, sample: int = 5) -> None:
+    """Run several checks as one Spark job; raise with a sample of each failed check."""
+    parts = [v.limit(sample) for v in violations]
+    if not parts:
+        return
+    found = reduce(DataFrame.unionByName, parts).collect()
+    if found:
+        by_check = {}
+        for row in found:
+            by_check.setdefault(row["check"], []).append(row["detail"])
+        raise ConstraintViolation("; ".join(f"{c}: {', '.join(map(str, d))}" for c, d in by_check.items()))
+
+
 def count_if(condition) -> F.Column:
     return F.count_if(F.coalesce(condition, F.lit(False)))
 

@@ -54,16 +54,20 @@ def _validated_entities(extract: DataFrame, loaded_at):
     }
     keys = {"raw_users": "user_id", "raw_plans": "plan_id", "raw_subscriptions": "subscription_id",
             "raw_nps": "nps_id", "raw_user_attributes": "user_id"}
-    for table, key in keys.items():
-        quality.require_unique(tables[table], [key], table)
-    quality.require_not_null(tables["raw_users"], ["created_at"], "raw_users")
-    quality.require_not_null(tables["raw_plans"], ["plan_name", "price_usd", "billing_period"], "raw_plans")
-    quality.require_not_null(tables["raw_subscriptions"], ["user_id", "plan_id", "start_at", "status"],
-                             "raw_subscriptions")
-    quality.require_not_null(tables["raw_nps"], ["user_id", "survey_at"], "raw_nps")
-    quality.require_references(tables["raw_subscriptions"], tables["raw_users"], "user_id", "raw_subscriptions")
-    quality.require_references(tables["raw_subscriptions"], tables["raw_plans"], "plan_id", "raw_subscriptions")
-    quality.require_references(tables["raw_nps"], tables["raw_users"], "user_id", "raw_nps")
+    checks = [quality.unique_violations(tables[t], [k], t) for t, k in keys.items()]
+    checks += [
+        quality.null_violations(tables["raw_users"], ["created_at"], "raw_users"),
+        quality.null_violations(tables["raw_plans"], ["plan_name", "price_usd", "billing_period"], "raw_plans"),
+        quality.null_violations(tables["raw_subscriptions"], ["user_id", "plan_id", "start_at", "status"],
+                                "raw_subscriptions"),
+        quality.null_violations(tables["raw_nps"], ["user_id", "survey_at"], "raw_nps"),
+        quality.reference_violations(tables["raw_subscriptions"], tables["raw_users"], "user_id",
+                                     "raw_subscriptions"),
+        quality.reference_violations(tables["raw_subscriptions"], tables["raw_plans"], "plan_id",
+                                     "raw_subscriptions"),
+        quality.reference_violations(tables["raw_nps"], tables["raw_users"], "user_id", "raw_nps"),
+    ]
+    quality.require_none(checks)
     return tables
 
 
@@ -128,16 +132,17 @@ def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame,
     key, columns, tag, _ = acceptance.FEEDS[table]
     tagged = tag(batch, extract).checkpoint(eager=True)
     accepted = acceptance.first_per_key(tagged.where(F.col(acceptance.RULE).isNull()), key)
-    fresh = incremental.new_keys_only(accepted.select(*columns), wh.read(table), key)
-    inserted = wh.append(table, fresh)
+    fresh = incremental.new_keys_only(accepted.select(*columns), wh.read(table), key).checkpoint(eager=True)
+    inserted = fresh.count()
+    if inserted or not wh.exists(table):
+        wh.append(table, fresh, counted=False)
     rejected_rows = tagged.where(F.col(acceptance.RULE).isNotNull())
     rejected = rejected_rows.count()
-    stored = wh.read("rejected_rows")
-    already = stored.where(F.col("source") == F.lit(f"{table}:{batch_id}")).limit(1).count() > 0
-    if rejected and not already:
+    source = f"{table}:{batch_id}"
+    if rejected and wh.read("rejected_rows").where(F.col("source") == F.lit(source)).limit(1).count() == 0:
         wh.append("rejected_rows", rejected_rows.select(
-            F.lit(f"{table}:{batch_id}").alias("source"), F.col(acceptance.RULE).alias("rule"),
-            F.col(key).alias("record_key"), F.to_json(F.struct(*columns)).alias("record")))
+            F.lit(source).alias("source"), F.col(acceptance.RULE).alias("rule"),
+            F.col(key).alias("record_key"), F.to_json(F.struct(*columns)).alias("record")), counted=False)
     return inserted, rejected
 
 

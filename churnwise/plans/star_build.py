@@ -41,6 +41,11 @@ def _stage_checked(wh: Warehouse, run_id: str, table: str, df: DataFrame, keys,
     return staged
 
 
+def _check_staged(wh: Warehouse, staged: dict, keys: dict) -> None:
+    """Key checks of all staged tables, run as one job before anything is published."""
+    quality.require_none([quality.unique_violations(read_staged(wh, staged[t]), keys[t], t) for t in keys])
+
+
 def build_star_schema(wh: Warehouse, settings: RunSettings = RunSettings()) -> DataFrame:
     """Replace the dimensions, facts, kpi_daily and retention_cohort_monthly."""
     run_id = new_run_id()
@@ -48,7 +53,7 @@ def build_star_schema(wh: Warehouse, settings: RunSettings = RunSettings()) -> D
     staged = {}
 
     def put(table, df, sort_within=None):
-        staged[table] = _stage_checked(wh, run_id, table, df, STAR_KEYS[table], sort_within)
+        staged[table] = stage(wh, table, df, run_id, sort_within=sort_within)
         return read_staged(wh, staged[table])
 
     put("dim_user", lay.dim_user, ["user_id"])
@@ -64,6 +69,7 @@ def build_star_schema(wh: Warehouse, settings: RunSettings = RunSettings()) -> D
         kpis.daily_billing(lay.stg_invoices))
     put("kpi_daily", kpi)
     put("retention_cohort_monthly", kpis.cohort_retention(lay.raw_users, activity))
+    _check_staged(wh, staged, STAR_KEYS)
     for table in STAR_KEYS:
         publish(wh, staged[table])
     return counts_frame(wh.spark, [(t, staged[t].rows) for t in STAR_KEYS])
@@ -78,16 +84,12 @@ def build_bi_report(wh: Warehouse, settings: RunSettings = RunSettings()) -> Dat
     months = marts.subscription_monthly(wh.read("fact_monthly_billing"), wh.read("dim_plan"),
                                         wh.read("fact_churn"))
     staged = {
-        "bi_user_daily": _stage_checked(wh, run_id, "bi_user_daily", panel, MART_KEYS["bi_user_daily"],
-                                        ["date_day", "user_id"]),
-        "bi_subscription_monthly": _stage_checked(wh, run_id, "bi_subscription_monthly", months,
-                                                  MART_KEYS["bi_subscription_monthly"]),
-        "bi_kpi_daily": _stage_checked(wh, run_id, "bi_kpi_daily", wh.read("kpi_daily"),
-                                       MART_KEYS["bi_kpi_daily"]),
-        "bi_cohort_retention": _stage_checked(wh, run_id, "bi_cohort_retention",
-                                              wh.read("retention_cohort_monthly"),
-                                              MART_KEYS["bi_cohort_retention"]),
+        "bi_user_daily": stage(wh, "bi_user_daily", panel, run_id, sort_within=["date_day", "user_id"]),
+        "bi_subscription_monthly": stage(wh, "bi_subscription_monthly", months, run_id),
+        "bi_kpi_daily": stage(wh, "bi_kpi_daily", wh.read("kpi_daily"), run_id),
+        "bi_cohort_retention": stage(wh, "bi_cohort_retention", wh.read("retention_cohort_monthly"), run_id),
     }
+    _check_staged(wh, staged, MART_KEYS)
     for table in MART_KEYS:
         publish(wh, staged[table])
     return counts_frame(wh.spark, [(t, staged[t].rows) for t in MART_KEYS])

@@ -114,16 +114,25 @@ class Warehouse:
         return write_counted(df, self._next_path(table), "errorifexists",
                              partition_by=partition_by, sort_within=sort_within)
 
-    def append(self, table: str, df: DataFrame, partition_by=None) -> int:
-        """Add ``df``'s rows to the current snapshot and return how many were added."""
+    def append(self, table: str, df: DataFrame, partition_by=None, counted: bool = True):
+        """Add ``df``'s rows to the current snapshot; returns how many were added
+        (``None`` when ``counted`` is false and the caller knows the count)."""
         schema = self.schemas.get(table)
         if schema is not None:
             df = conform(df, schema)
         path = self.current_path(table)
         if path is None:
-            return write_counted(df, self._next_path(table), "errorifexists", partition_by=partition_by)
-        before = self.spark.read.parquet(path).count()
-        return write_counted(df, path, "append", partition_by=partition_by) - before
+            path, mode, before = self._next_path(table), "errorifexists", 0
+        else:
+            mode = "append"
+            before = self.spark.read.parquet(path).count() if counted else 0
+        if not counted:
+            writer = df.write.mode(mode).format("parquet")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.save(path)
+            return None
+        return write_counted(df, path, mode, partition_by=partition_by) - before
 
     def truncate(self, table: str, schema: StructType | None = None) -> None:
         """Publish an empty snapshot."""
