@@ -86,7 +86,9 @@ def score_customers(model, features: DataFrame) -> DataFrame:
 
 def churn_propensity(profile, subscriptions, activity, billing, support, as_of) -> DataFrame:
     """Fit on every customer, score the ones whose subscription is still active."""
-    features = churn_features(profile, subscriptions, activity, billing, support, as_of).cache()
-    model = fit_churn_model(features)
+    features = churn_features(profile, subscriptions, activity, billing, support, as_of)
+    training = features.cache()
+    model = fit_churn_model(training)
+    training.unpersist()
     active = features.where(F.col("label") == F.lit(0.0))
     return score_customers(model, active)

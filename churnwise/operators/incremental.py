@@ -49,17 +49,43 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, keys) -> DataFrame:
     return batch.join(stored.select(*keys), on=keys, how="left_anti")
 
 
+TOP_N_IN_ONE_TASK = 100_000
+
+
+def sample_order(seed: int):
+    """The sampling order key: lower-case hex MD5 of '<seed>:<user_id>'."""
+    return F.md5(F.concat(F.lit(f"{seed}:"), F.col("user_id")))
+
+
 def sample_users(users: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     """Exactly ``n`` users, repeatably: ordered by md5('<seed>:<user_id>'), then user_id.
 
     All users when ``n <= 0`` or ``n`` is not below the count. The limit is the
-    sampling feature itself; Spark plans it as a per-task top-n merged once.
+    sampling feature itself. Up to ``TOP_N_IN_ONE_TASK`` rows Spark plans it as
+    a per-task top-n merged once; beyond that the cut is found without sorting
+    the sample in one task: rows are counted per 4-hex-digit hash prefix (at
+    most 65,536 counts), the prefix where the running count reaches ``n`` is
+    found, and only the rows of that one prefix are ranked.
     """
     ids = users.select("user_id")
     if n <= 0:
         return ids
-    order = F.md5(F.concat(F.lit(f"{seed}:"), F.col("user_id")))
-    return ids.orderBy(order, F.col("user_id")).limit(int(n))
+    if n <= TOP_N_IN_ONE_TASK:
+        return ids.orderBy(sample_order(seed), F.col("user_id")).limit(int(n))
+    keyed = ids.select("user_id", sample_order(seed).alias("_h")).withColumn("_b", F.substring("_h", 1, 4))
+    per_bucket = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = per_bucket.select("_b", "_n", F.sum("_n").over(upto).alias("_upto"))
+    cut = cumulative.where(F.col("_upto") >= F.lit(n)).orderBy("_b").select(
+        "_b", (F.lit(n) - (F.col("_upto") - F.col("_n"))).alias("_take")).first()
+    if cut is None:
+        return ids
+    bucket, take = cut["_b"], int(cut["_take"])
+    below = keyed.where(F.col("_b") < F.lit(bucket)).select("user_id")
+    in_cut = Window.partitionBy("_b").orderBy("_h", "user_id")
+    edge = (keyed.where(F.col("_b") == F.lit(bucket)).withColumn("_r", F.row_number().over(in_cut))
+            .where(F.col("_r") <= F.lit(take)).select("user_id"))
+    return below.unionByName(edge)
 
 
 def restrict_to_users(df: DataFrame, users: DataFrame) -> DataFrame:

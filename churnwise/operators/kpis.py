@@ -131,8 +131,9 @@ def kpi_daily(spine: DataFrame, dau: DataFrame, customers: DataFrame, signups: D
 def cohort_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
     """Per signup month and later active month: cohort size, active users, rate.
 
-    Activity is reduced to distinct (user, month) before it meets the users,
-    so the busiest account contributes one row per month. Cohort sizes are one
+    Activity is reduced to distinct (user, month) before it meets the distinct
+    (user, cohort) pairs, so the busiest account contributes one row per month
+    and a plain count per (cohort, month) is the distinct count. Cohort sizes are one
     row per signup month, bounded by the calendar, and broadcast.
     """
     cohorts = users.select("user_id", calendar.month_start(F.col("created_at")).alias("cohort_month"))
@@ -143,7 +144,7 @@ def cohort_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
     active = (months.join(members, on="user_id", how="inner")
               .where(F.col("active_month") >= F.col("cohort_month"))
               .groupBy("cohort_month", "active_month")
-              .agg(F.count_distinct("user_id").alias("active_users")))
+              .agg(F.count(F.lit(1)).alias("active_users")))
     out = active.join(F.broadcast(sizes), on="cohort_month", how="inner")
     return out.select(
         "cohort_month", "active_month",

@@ -26,7 +26,7 @@ def missing_columns(columns, required=REQUIRED_COLUMNS) -> list[str]:
     return sorted(c for c in required if c not in present)
 
 
-def column_contract(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
+def require_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     """The required columns of ``df``; raises :class:`MissingColumnsError` if any is absent."""
     missing = missing_columns(df.columns, required)
     if missing:
@@ -45,7 +45,7 @@ def typed_extract(extract: DataFrame, na_values=values.NA_TOKENS,
                   date_format: str = values.DATE_FORMAT) -> DataFrame:
     """Type the text extract: NA tokens to NULL, strict signup dates and churn flags,
     lenient renewal dates, money rounded to cents, integers without range checks."""
-    src = column_contract(extract)
+    src = require_columns(extract)
     text = {c: values.null_if_na(F.col(c).cast("string"), na_values) for c in REQUIRED_COLUMNS}
     return src.select(
         text["customer_id"].alias("customer_id"),

@@ -43,7 +43,7 @@ def _validated_entities(extract: DataFrame, loaded_at):
     The typed extract is checkpointed once, which also evaluates the strict
     signup-date and churn checks before anything is written.
     """
-    normalize.column_contract(extract)
+    normalize.require_columns(extract)
     typed = normalize.typed_extract(extract).checkpoint(eager=True)
     tables = {
         "raw_users": normalize.raw_users(typed),
@@ -160,11 +160,14 @@ def window_of(wh: Warehouse, pipeline: str, as_of, lookback_days: int):
     return row["window_start"], row["window_end"], row["days"]
 
 
-def ingest_feeds(wh: Warehouse, src: SourceTables, settings: RunSettings = RunSettings()) -> DataFrame:
+def ingest_feeds(wh: Warehouse, src: SourceTables, settings: RunSettings = RunSettings(),
+                 save_mark: bool = True) -> DataFrame:
     """Append the feed rows of the days after the watermark, then advance it.
 
     Returns (table_name, inserted, rejected) per log. The watermark is saved
-    last; a run stopped before that inserts nothing when repeated.
+    last; a run stopped before that inserts nothing when repeated. With
+    ``save_mark`` false the caller saves it (see :func:`advance_watermark`)
+    once its later steps have succeeded too.
     """
     start, end, days = window_of(wh, settings.pipeline, settings.as_of, settings.lookback_days)
     extract = src.extract()
@@ -178,11 +181,17 @@ def ingest_feeds(wh: Warehouse, src: SourceTables, settings: RunSettings = RunSe
         else:
             inserted, rejected = 0, 0
         counts.append((table, inserted, rejected))
-    mark = wh.spark.createDataFrame([(settings.pipeline, settings.run_at)], schemas.RUN_LOG)
-    save_watermark(wh, mark)
+    if save_mark:
+        advance_watermark(wh, settings)
     return ingest_frame(wh.spark, counts)
 
 
+def advance_watermark(wh: Warehouse, settings: RunSettings) -> DataFrame:
+    """Record ``settings.run_at`` as the pipeline's watermark."""
+    mark = wh.spark.createDataFrame([(settings.pipeline, settings.run_at)], schemas.RUN_LOG)
+    return save_watermark(wh, mark)
+
+
 def backfill_feeds(wh: Warehouse, src: SourceTables) -> DataFrame:
     """Append every accepted row of the whole feeds, ignoring and keeping the watermark."""
     extract = src.extract()

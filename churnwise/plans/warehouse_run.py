@@ -55,20 +55,21 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str, out_dir: str,
     """Load, ingest, rebuild the star schema and marts, write the churn summary,
     export the marts and report every table's row count.
 
-    A warehouse without a run log starts from the source folder's. A failing
-    step raises and, since the watermark moves only inside a successful
-    ingestion, leaves it unchanged.
+    A warehouse without a run log starts from the source folder's. The
+    watermark is saved only after every step has succeeded, so a failing step
+    raises and leaves it unchanged; the rerun skips the rows already appended.
     """
     wh = loading.open_warehouse(spark, root)
     src = SourceTables(spark, source_dir)
     if not wh.exists("etl_run_log"):
         loading.seed_run_log(wh, src.run_log())
     loading.load_customer_extract(wh, src.extract(), settings.loaded_at)
-    loading.ingest_feeds(wh, src, settings)
+    loading.ingest_feeds(wh, src, settings, save_mark=False)
     star_build.build_star_schema(wh, settings)
     star_build.build_bi_report(wh, settings)
     star_build.write_churn_summary(wh)
     export_marts(wh, out_dir)
+    loading.advance_watermark(wh, settings)
     tables = RAW_TABLES + tuple(star_build.STAR_KEYS) + tuple(star_build.MART_KEYS) + ("customer_churn_summary",)
     return loading.counts_frame(spark, [(t, wh.row_count(t)) for t in tables])
 

@@ -149,3 +149,22 @@ def test_summary_fails_on_second_nps_row(spark):
     with pytest.raises(quality.ConstraintViolation):
         star_build.write_churn_summary(wh)
     assert not wh.exists("customer_churn_summary")
+
+
+def test_failed_run_leaves_watermark(spark, monkeypatch):
+    src = SourceTables(spark, write_example(spark, run_log=[("generate", dt.datetime(2024, 1, 30, 6))]))
+    settings = RunSettings(as_of=dt.date(2024, 2, 3), run_at=dt.datetime(2024, 2, 3, 23))
+    root = tempfile.mkdtemp(prefix="churnwise-run-")
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("report step failed")
+
+    monkeypatch.setattr(star_build, "build_bi_report", broken)
+    with pytest.raises(RuntimeError):
+        warehouse_run.run_warehouse(spark, src.folder, root, root + "/export", settings)
+    wh = loading.open_warehouse(spark, root)
+    assert wh.read("etl_run_log").first()["last_run_at"] == dt.datetime(2024, 1, 30, 6)
+    monkeypatch.undo()
+    report = counts(warehouse_run.run_warehouse(spark, src.folder, root, root + "/export", settings))
+    assert report["raw_events"] == 5 and report["etl_run_log"] == 1
+    assert wh.read("etl_run_log").first()["last_run_at"] == dt.datetime(2024, 2, 3, 23)

@@ -119,7 +119,7 @@ def test_strict_signup_date_fails(spark):
 def test_missing_columns_named_in_order(spark):
     df = spark.createDataFrame([tuple("x" for _ in EXTRACT_COLUMNS)], ", ".join(f"{c} string" for c in EXTRACT_COLUMNS))
     with pytest.raises(normalize.MissingColumnsError) as err:
-        normalize.column_contract(df.drop("region", "churned"))
+        normalize.require_columns(df.drop("region", "churned"))
     assert err.value.missing == ["churned", "region"]
     report = normalize.missing_column_report(df.drop("region", "churned")).collect()
     assert [(r["column_name"], r["column_rank"]) for r in report] == [("churned", 1), ("region", 2)]
@@ -208,3 +208,12 @@ def test_csv_scan_binds_by_header(spark, tmp_path):
     typed = normalize.typed_extract(csv_scan(spark, str(path))).first()
     assert typed["customer_id"] == "C1" and typed["industry"] == 'Retail, "big"'
     assert typed["region"] is None and typed["nps_score"] == 7
+
+
+def test_large_sample_matches_top_n(spark, monkeypatch):
+    users = spark.range(3000).select(F.concat(F.lit("U"), F.col("id").cast("string")).alias("user_id"))
+    expected = {r["user_id"] for r in incremental.sample_users(users, 1234, 7).collect()}
+    monkeypatch.setattr(incremental, "TOP_N_IN_ONE_TASK", 10)
+    got = [r["user_id"] for r in incremental.sample_users(users, 1234, 7).collect()]
+    assert len(got) == 1234 and set(got) == expected
+    assert incremental.sample_users(users, 2999, 7).count() == 2999
