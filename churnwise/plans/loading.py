@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from churnwise import schemas
 from churnwise.operators import acceptance, incremental, normalize, quality
+from churnwise.plans.concurrency import run_all
 from churnwise.plans.settings import RunSettings
 from churnwise.sources.inputs import SourceTables
 from churnwise.sources.warehouse import Warehouse, conform
@@ -102,13 +103,14 @@ def load_customer_extract(wh: Warehouse, extract: DataFrame, loaded_at, force_re
             for table in LOG_TABLES:
                 wh.truncate(table)
         loaded = False
+    writes = {"raw_user_attributes": lambda: wh.replace("raw_user_attributes", tables["raw_user_attributes"],
+                                                        sort_within=["user_id"])}
+    if not loaded:
+        writes.update({t: (lambda t=t: wh.replace(t, tables[t], sort_within=[_key_of(t)])) for t in ENTITY_TABLES})
+    written = run_all(writes)
     for table in ENTITY_TABLES:
-        if loaded:
-            counts.append((table, 0))
-        else:
-            counts.append((table, wh.replace(table, tables[table], sort_within=[_key_of(table)])))
-    counts.append(("raw_user_attributes", wh.replace("raw_user_attributes", tables["raw_user_attributes"],
-                                                     sort_within=["user_id"])))
+        counts.append((table, written.get(table, 0)))
+    counts.append(("raw_user_attributes", written["raw_user_attributes"]))
     return counts_frame(spark, counts)
 
 
@@ -121,6 +123,11 @@ def _feed_frames(src: SourceTables):
     return {"raw_events": src.events(), "raw_invoices": src.invoices(), "raw_tickets": src.tickets()}
 
 
+def rejects_table(table: str) -> str:
+    """Where the rejected rows of a raw log go, with the rule each broke."""
+    return f"{table}_rejects"
+
+
 def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame, batch_id: str):
     """Idempotent append of one feed batch: returns (inserted, rejected).
 
@@ -139,8 +146,9 @@ def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame,
     rejected_rows = tagged.where(F.col(acceptance.RULE).isNotNull())
     rejected = rejected_rows.count()
     source = f"{table}:{batch_id}"
-    if rejected and wh.read("rejected_rows").where(F.col("source") == F.lit(source)).limit(1).count() == 0:
-        wh.append("rejected_rows", rejected_rows.select(
+    rejects = rejects_table(table)
+    if rejected and wh.read(rejects).where(F.col("source") == F.lit(source)).limit(1).count() == 0:
+        wh.append(rejects, rejected_rows.select(
             F.lit(source).alias("source"), F.col(acceptance.RULE).alias("rule"),
             F.col(key).alias("record_key"), F.to_json(F.struct(*columns)).alias("record")), counted=False)
     return inserted, rejected
@@ -172,15 +180,15 @@ def ingest_feeds(wh: Warehouse, src: SourceTables, settings: RunSettings = RunSe
     start, end, days = window_of(wh, settings.pipeline, settings.as_of, settings.lookback_days)
     extract = src.extract()
     batch_id = f"{settings.pipeline}:{start}:{end}"
-    counts = []
-    for table, feed in _feed_frames(src).items():
-        time_col = acceptance.FEEDS[table][3]
-        if days > 0:
-            batch = incremental.in_window(feed, time_col, start, end)
-            inserted, rejected = append_new(wh, table, batch, extract, batch_id)
-        else:
-            inserted, rejected = 0, 0
-        counts.append((table, inserted, rejected))
+    def ingest(table, feed):
+        if days <= 0:
+            return 0, 0
+        batch = incremental.in_window(feed, acceptance.FEEDS[table][3], start, end)
+        return append_new(wh, table, batch, extract, batch_id)
+
+    feeds = _feed_frames(src)
+    done = run_all({t: (lambda t=t, f=f: ingest(t, f)) for t, f in feeds.items()})
+    counts = [(t, *done[t]) for t in feeds]
     if save_mark:
         advance_watermark(wh, settings)
     return ingest_frame(wh.spark, counts)
@@ -195,11 +203,9 @@ def advance_watermark(wh: Warehouse, settings: RunSettings) -> DataFrame:
 def backfill_feeds(wh: Warehouse, src: SourceTables) -> DataFrame:
     """Append every accepted row of the whole feeds, ignoring and keeping the watermark."""
     extract = src.extract()
-    counts = []
-    for table, feed in _feed_frames(src).items():
-        inserted, rejected = append_new(wh, table, feed, extract, "backfill")
-        counts.append((table, inserted, rejected))
-    return ingest_frame(wh.spark, counts)
+    feeds = _feed_frames(src)
+    done = run_all({t: (lambda t=t, f=f: append_new(wh, t, f, extract, "backfill")) for t, f in feeds.items()})
+    return ingest_frame(wh.spark, [(t, *done[t]) for t in feeds])
 
 
 def seed_run_log(wh: Warehouse, run_log: DataFrame) -> None:

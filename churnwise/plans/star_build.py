@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from churnwise.operators import kpis, marts, quality, star
+from churnwise.plans.concurrency import run_all
 from churnwise.plans.layers import Layers
 from churnwise.plans.loading import counts_frame, new_run_id
 from churnwise.plans.settings import RunSettings
@@ -52,23 +53,27 @@ def build_star_schema(wh: Warehouse, settings: RunSettings = RunSettings()) -> D
     lay = Layers.from_warehouse(wh, settings)
     staged = {}
 
-    def put(table, df, sort_within=None):
-        staged[table] = stage(wh, table, df, run_id, sort_within=sort_within)
-        return read_staged(wh, staged[table])
-
-    put("dim_user", lay.dim_user, ["user_id"])
-    put("dim_plan", lay.dim_plan)
-    dim_date = put("dim_date", lay.dim_date)
-    activity = put("fact_daily_activity", lay.fact_daily_activity, ["activity_date", "user_id"])
-    support = put("fact_daily_support", lay.fact_daily_support, ["support_date", "user_id"])
-    put("fact_monthly_billing", lay.fact_monthly_billing, ["month_start", "subscription_id"])
-    churn = put("fact_churn", lay.fact_churn)
+    first = {
+        "dim_user": (lay.dim_user, ["user_id"]),
+        "dim_plan": (lay.dim_plan, None),
+        "dim_date": (lay.dim_date, None),
+        "fact_daily_activity": (lay.fact_daily_activity, ["activity_date", "user_id"]),
+        "fact_daily_support": (lay.fact_daily_support, ["support_date", "user_id"]),
+        "fact_monthly_billing": (lay.fact_monthly_billing, ["month_start", "subscription_id"]),
+        "fact_churn": (lay.fact_churn, None),
+    }
+    staged.update(run_all({t: (lambda t=t, df=df, s=s: stage(wh, t, df, run_id, sort_within=s))
+                           for t, (df, s) in first.items()}))
+    dim_date = read_staged(wh, staged["dim_date"])
+    activity = read_staged(wh, staged["fact_daily_activity"])
+    support = read_staged(wh, staged["fact_daily_support"])
+    churn = read_staged(wh, staged["fact_churn"])
     kpi = kpis.kpi_daily(
         dim_date, kpis.daily_active_users(activity), kpis.active_customers(dim_date, lay.stg_subscriptions),
         kpis.daily_signups(lay.raw_users), kpis.daily_churned_users(churn), kpis.daily_tickets(support),
         kpis.daily_billing(lay.stg_invoices))
-    put("kpi_daily", kpi)
-    put("retention_cohort_monthly", kpis.cohort_retention(lay.raw_users, activity))
+    second = {"kpi_daily": kpi, "retention_cohort_monthly": kpis.cohort_retention(lay.raw_users, activity)}
+    staged.update(run_all({t: (lambda t=t, df=df: stage(wh, t, df, run_id)) for t, df in second.items()}))
     _check_staged(wh, staged, STAR_KEYS)
     for table in STAR_KEYS:
         publish(wh, staged[table])
@@ -83,12 +88,14 @@ def build_bi_report(wh: Warehouse, settings: RunSettings = RunSettings()) -> Dat
     panel = marts.user_daily(spine, users, activity, support, settings.as_of, settings.days_back)
     months = marts.subscription_monthly(wh.read("fact_monthly_billing"), wh.read("dim_plan"),
                                         wh.read("fact_churn"))
-    staged = {
-        "bi_user_daily": stage(wh, "bi_user_daily", panel, run_id, sort_within=["date_day", "user_id"]),
-        "bi_subscription_monthly": stage(wh, "bi_subscription_monthly", months, run_id),
-        "bi_kpi_daily": stage(wh, "bi_kpi_daily", wh.read("kpi_daily"), run_id),
-        "bi_cohort_retention": stage(wh, "bi_cohort_retention", wh.read("retention_cohort_monthly"), run_id),
+    marts_to_write = {
+        "bi_user_daily": (panel, ["date_day", "user_id"]),
+        "bi_subscription_monthly": (months, None),
+        "bi_kpi_daily": (wh.read("kpi_daily"), None),
+        "bi_cohort_retention": (wh.read("retention_cohort_monthly"), None),
     }
+    staged = run_all({t: (lambda t=t, df=df, s=s: stage(wh, t, df, run_id, sort_within=s))
+                      for t, (df, s) in marts_to_write.items()})
     _check_staged(wh, staged, MART_KEYS)
     for table in MART_KEYS:
         publish(wh, staged[table])

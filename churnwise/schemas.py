@@ -97,7 +97,9 @@ WAREHOUSE_TABLES = {
     "raw_invoices": RAW_INVOICES,
     "raw_tickets": RAW_TICKETS,
     "etl_run_log": RUN_LOG,
-    "rejected_rows": REJECTS,
+    "raw_events_rejects": REJECTS,
+    "raw_invoices_rejects": REJECTS,
+    "raw_tickets_rejects": REJECTS,
     "dim_user": DIM_USER,
     "dim_plan": RAW_PLANS,
     "dim_date": DIM_DATE,

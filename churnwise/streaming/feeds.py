@@ -94,9 +94,10 @@ def process_batch(wh: Warehouse, table: str, batch: DataFrame, extract: DataFram
             wh.append(delta_table, build(fresh).withColumn("batch_id", F.lit(batch_id).cast("long")))
     wh.append(table, fresh)
     source = f"{table}:stream:{batch_id}"
-    if wh.read("rejected_rows").where(F.col("source") == F.lit(source)).limit(1).count() == 0:
+    rejects = f"{table}_rejects"
+    if wh.read(rejects).where(F.col("source") == F.lit(source)).limit(1).count() == 0:
         rejected = tagged.where(F.col(acceptance.RULE).isNotNull())
-        wh.append("rejected_rows", rejected.select(
+        wh.append(rejects, rejected.select(
             F.lit(source).alias("source"), F.col(acceptance.RULE).alias("rule"),
             F.col(key).alias("record_key"), F.to_json(F.struct(*columns)).alias("record")))
 

@@ -78,9 +78,9 @@ def test_backfill_keeps_late_rows_and_counts_rejects(spark):
     wh = new_warehouse(spark)
     result = counts(loading.backfill_feeds(wh, src))
     assert result["raw_events"] == (1, 2)
-    assert {r["rule"] for r in wh.read("rejected_rows").collect()} == {"bad_json", "unknown_user"}
+    assert {r["rule"] for r in wh.read("raw_events_rejects").collect()} == {"bad_json", "unknown_user"}
     assert counts(loading.backfill_feeds(wh, src))["raw_events"] == (0, 2)
-    assert wh.row_count("rejected_rows") == 2
+    assert wh.row_count("raw_events_rejects") == 2
 
 
 def test_reset_and_forced_reload(spark):

@@ -32,7 +32,7 @@ def test_restart_replay_and_late_rows(spark):
     log = jobs.stream_ingest(spark, folder, "raw_events", root)
     assert log.count() == 4
     wh = feeds.stream_warehouse(spark, root)
-    assert {r["rule"] for r in wh.read("rejected_rows").collect()} == {"unknown_user"}
+    assert {r["rule"] for r in wh.read("raw_events_rejects").collect()} == {"unknown_user"}
 
 
 def test_activity_deltas_count_once(spark):
