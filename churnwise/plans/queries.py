@@ -277,3 +277,28 @@ def churn_propensity_model(spark, source_dir):
     lay = layers(spark, source_dir)
     return churn_model.churn_propensity(lay.user_profile, lay.raw_subscriptions, lay.fact_daily_activity,
                                         lay.fact_monthly_billing, lay.fact_daily_support, DEFAULTS.as_of)
+
+
+def stg_users(spark, source_dir):
+    return layers(spark, source_dir).stg_users
+
+
+def stg_plans(spark, source_dir):
+    return layers(spark, source_dir).stg_plans
+
+
+def dim_plan(spark, source_dir):
+    return layers(spark, source_dir).dim_plan
+
+
+def ticket_keys(spark, source_dir):
+    return incremental.ticket_keys(SourceTables(spark, source_dir).tickets())
+
+
+def raw_layer_row_counts(spark, source_dir):
+    """Row count of every raw table as built from the source folder."""
+    lay = layers(spark, source_dir)
+    return quality.row_counts({
+        "raw_users": lay.raw_users, "raw_plans": lay.raw_plans, "raw_subscriptions": lay.raw_subscriptions,
+        "raw_nps": lay.raw_nps, "raw_user_attributes": lay.raw_user_attributes, "raw_events": lay.raw_events,
+        "raw_invoices": lay.raw_invoices, "raw_tickets": lay.raw_tickets})
