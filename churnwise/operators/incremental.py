@@ -43,10 +43,19 @@ def keyed_upsert(target: DataFrame, updates: DataFrame, keys) -> DataFrame:
     return kept.unionByName(updates.select(*target.columns))
 
 
-def new_keys_only(batch: DataFrame, stored: DataFrame, keys) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored yet (the batch is already one row per key)."""
+def new_keys_only(batch: DataFrame, stored: DataFrame, keys, batch_keys: DataFrame | None = None) -> DataFrame:
+    """Rows of ``batch`` whose key is not stored yet (the batch is already one row per key).
+
+    The stored keys are first narrowed to those the batch holds (a semi join,
+    which AQE turns into a broadcast of the batch's keys when the batch is
+    measured small), so a small batch never shuffles the whole stored log;
+    the batch is then anti-joined with those few hits. ``batch_keys`` may give
+    the batch's keys from a cheaper plan than ``batch`` itself.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return batch.join(stored.select(*keys), on=keys, how="left_anti")
+    probe = (batch_keys if batch_keys is not None else batch).select(*keys)
+    hits = stored.select(*keys).join(probe, on=keys, how="left_semi")
+    return batch.join(hits, on=keys, how="left_anti")
 
 
 TOP_N_IN_ONE_TASK = 100_000

@@ -138,8 +138,10 @@ def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame,
     """
     key, columns, tag, _ = acceptance.FEEDS[table]
     tagged = tag(batch, extract).checkpoint(eager=True)
-    accepted = acceptance.first_per_key(tagged.where(F.col(acceptance.RULE).isNull()), key)
-    fresh = incremental.new_keys_only(accepted.select(*columns), wh.read(table), key).checkpoint(eager=True)
+    candidates = tagged.where(F.col(acceptance.RULE).isNull())
+    accepted = acceptance.first_per_key(candidates, key)
+    fresh = incremental.new_keys_only(accepted.select(*columns), wh.read(table), key,
+                                      batch_keys=candidates).checkpoint(eager=True)
     inserted = fresh.count()
     if inserted or not wh.exists(table):
         wh.append(table, fresh, counted=False)

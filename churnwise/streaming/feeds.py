@@ -87,8 +87,10 @@ def process_batch(wh: Warehouse, table: str, batch: DataFrame, extract: DataFram
     """Apply one micro-batch of feed ``table`` to the raw log and to the ``maintain`` deltas."""
     key, columns, tag, _ = acceptance.FEEDS[table]
     tagged = tag(batch, extract).checkpoint(eager=True)
-    accepted = acceptance.first_per_key(tagged.where(F.col(acceptance.RULE).isNull()), key)
-    fresh = incremental.new_keys_only(accepted.select(*columns), wh.read(table), key).checkpoint(eager=True)
+    candidates = tagged.where(F.col(acceptance.RULE).isNull())
+    accepted = acceptance.first_per_key(candidates, key)
+    fresh = incremental.new_keys_only(accepted.select(*columns), wh.read(table), key,
+                                      batch_keys=candidates).checkpoint(eager=True)
     for delta_table, build in maintain:
         if not _delta_written(wh, delta_table, batch_id):
             wh.append(delta_table, build(fresh).withColumn("batch_id", F.lit(batch_id).cast("long")))
