@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import kpis, normalize, staging, star
+from churnwise.plans.concurrency import run_all
 from churnwise.plans.settings import RunSettings
 from churnwise.session import new_work_dir
 from churnwise.sources.inputs import EVENTS, INVOICES, TICKETS, SourceTables
@@ -54,12 +55,14 @@ def maintain_kpi_daily(spark: SparkSession, source_dir: str, root: str, settings
                        max_files_per_trigger=None) -> DataFrame:
     """Keep kpi_daily current while events, invoices and tickets arrive.
 
-    The three streams maintain day-grain deltas; the KPI table is then put
+    The three streams run side by side, each maintaining its day-grain deltas
+    in tables of its own; the KPI table is then put
     together from those small aggregates and the once-loaded extract. The
     spine is widened by every event date seen so far.
     """
-    for table in ("raw_events", "raw_invoices", "raw_tickets"):
-        stream_ingest(spark, source_dir, table, root, feeds.DELTAS[table], max_files_per_trigger)
+    run_all({table: (lambda t=table: stream_ingest(spark, source_dir, t, root, feeds.DELTAS[t],
+                                                   max_files_per_trigger))
+             for table in ("raw_events", "raw_invoices", "raw_tickets")})
     wh = feeds.stream_warehouse(spark, root)
     typed = normalize.typed_extract(SourceTables(spark, source_dir).extract())
     users = normalize.raw_users(typed)
