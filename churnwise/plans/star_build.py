@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from churnwise.operators import kpis, marts, quality, star
+from churnwise.operators import kpis, marts, quality
 from churnwise.plans.concurrency import run_all
 from churnwise.plans.layers import Layers
 from churnwise.plans.loading import counts_frame, new_run_id

@@ -10,9 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from churnwise.plans import loading, star_build
-from churnwise.plans.layers import Layers
 from churnwise.plans.settings import RunSettings
 from churnwise.session import new_work_dir
 from churnwise.sources import export
@@ -76,11 +74,13 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str, out_dir: str,
 
 # Jobs over a fresh warehouse, one per step.
 def load_customer_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the extract into an empty warehouse; report each raw table's rows."""
     wh = fresh_warehouse(spark, "load")
     return loading.load_customer_extract(wh, SourceTables(spark, source_dir).extract(), DEFAULTS.loaded_at)
 
 
 def ingest_feeds_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the feeds' rows after the watermark into empty logs and advance it."""
     wh = fresh_warehouse(spark, "ingest")
     src = SourceTables(spark, source_dir)
     loading.seed_run_log(wh, src.run_log())
@@ -88,11 +88,13 @@ def ingest_feeds_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def backfill_feeds_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the whole history of the three feeds into empty logs, ignoring the watermark."""
     wh = fresh_warehouse(spark, "backfill")
     return loading.backfill_feeds(wh, SourceTables(spark, source_dir))
 
 
 def reset_watermark_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Empty the logs of a filled warehouse and drop only the daily job's watermark."""
     wh = fresh_warehouse(spark, "reset")
     src = SourceTables(spark, source_dir)
     loading.seed_run_log(wh, src.run_log())
@@ -112,11 +114,13 @@ def forced_reload_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_star_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the star schema, KPIs and retention over the whole feed history."""
     wh = loaded_with_history(spark, source_dir, "star")
     return star_build.build_star_schema(wh, DEFAULTS)
 
 
 def build_bi_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the four BI marts over a freshly built star schema."""
     wh = loaded_with_history(spark, source_dir, "bi")
     star_build.build_star_schema(wh, DEFAULTS)
     return star_build.build_bi_report(wh, DEFAULTS)
@@ -130,31 +134,26 @@ def _reported(spark: SparkSession, source_dir: str, purpose: str) -> Warehouse:
 
 
 def export_bi_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the three default BI marts as headed CSV folders."""
     wh = _reported(spark, source_dir, "export")
     return export_marts(wh, wh.root.rstrip("/") + "/export")
 
 
 def export_user_daily_limited_job(spark: SparkSession, source_dir: str, limit: int = 1000) -> DataFrame:
+    """Export the marts plus a limited user-day panel as headed CSV folders."""
     wh = _reported(spark, source_dir, "export-panel")
     return export_marts(wh, wh.root.rstrip("/") + "/export", include_user_daily=True, user_daily_limit=limit)
 
 
 def run_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole daily job on an empty warehouse with the source folder's run log."""
     root = new_work_dir(spark, "warehouse")
     return run_warehouse(spark, source_dir, root, root.rstrip("/") + "/export", DEFAULTS)
 
 
 def churn_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the customer churn summary of a freshly loaded extract."""
     wh = fresh_warehouse(spark, "summary")
     loading.load_customer_extract(wh, SourceTables(spark, source_dir).extract(), DEFAULTS.loaded_at)
     star_build.write_churn_summary(wh)
     return wh.read("customer_churn_summary")
-
-
-def star_table_rows(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Rows a star table should hold, from the same source folder without a warehouse."""
-    lay = Layers.from_sources(SourceTables(spark, source_dir), DEFAULTS)
-    return {"dim_plan": lay.dim_plan, "retention_cohort_monthly": lay.cohort_retention}.get(table) \
-        if table in ("dim_plan", "retention_cohort_monthly") else getattr(lay, table)
-
-

@@ -30,14 +30,17 @@ def stream_ingest(spark: SparkSession, source_dir: str, table: str, root: str, m
 
 
 def stream_ingest_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the events feed into a fresh raw events log; returns the log."""
     return stream_ingest(spark, source_dir, "raw_events", new_work_dir(spark, "stream-events"))
 
 
 def stream_ingest_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the invoices feed into a fresh raw invoices log; returns the log."""
     return stream_ingest(spark, source_dir, "raw_invoices", new_work_dir(spark, "stream-invoices"))
 
 
 def stream_ingest_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the tickets feed into a fresh raw tickets log; returns the log."""
     return stream_ingest(spark, source_dir, "raw_tickets", new_work_dir(spark, "stream-tickets"))
 
 
@@ -48,6 +51,7 @@ def maintain_daily_activity(spark: SparkSession, source_dir: str, root: str, max
 
 
 def streaming_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The activity fact maintained from the event stream in a fresh folder."""
     return maintain_daily_activity(spark, source_dir, new_work_dir(spark, "stream-activity"))
 
 
@@ -76,4 +80,5 @@ def maintain_kpi_daily(spark: SparkSession, source_dir: str, root: str, settings
 
 
 def streaming_kpi_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The KPI table maintained from the three feed streams in a fresh folder."""
     return maintain_kpi_daily(spark, source_dir, new_work_dir(spark, "stream-kpi"))
