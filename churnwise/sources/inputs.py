@@ -52,10 +52,15 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     before the first shuffle (JSON checks, map-side sorts) would run on one
     core. Large inputs arrive in many splits and are left as they are. Rows are
     spread by their row index, which needs no sort and keeps even the copies of
-    a single key apart.
+    a single key apart. A session that cannot report the split count (a
+    remote client) reads the scan as it is.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, F.col(ARRIVAL).getField("pos"))
 

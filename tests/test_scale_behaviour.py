@@ -75,3 +75,40 @@ def test_user_daily_is_days_times_users(spark, sf_small):
     lay = queries.layers(spark, sf_small)
     days = lay.dim_date.where(F.col("date_day") >= F.date_sub(F.lit(DEFAULTS.as_of), DEFAULTS.days_back)).count()
     assert lay.user_daily.count() == days * lay.dim_user.count()
+
+
+def test_first_copy_is_limited_before_the_shuffle(spark, sf_small):
+    plan = queries.stg_events(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_hot_account_and_replayed_key(spark):
+    import datetime as dt
+    from collections import Counter
+
+    from churnwise.operators import acceptance, incremental, staging, star
+    from churnwise.sources.inputs import SourceTables
+    from tests.sources import write_sources
+
+    extract = [(f"C{i}", None, None, "2024-01-01", "Basic", "1.00", "0", None, None, None, None) for i in range(20)]
+    events = []
+    for i in range(900):
+        user = "C0" if i % 3 == 0 else f"C{1 + i % 19}"
+        t = dt.datetime(2024, 1, 1 + i % 5, i % 24, i % 60, i % 7)
+        events.append((f"e{i}", user, t, "feature_used" if i % 4 == 0 else "login", None))
+    hot = ("hot", "C0", dt.datetime(2024, 1, 3, 12, 0, 0), "login", "{}")
+    events += [hot] * 450
+    folder = write_sources(spark, extract=extract, events=events)
+    src = SourceTables(spark, folder)
+    accepted = acceptance.accepted_events(src.events(), src.extract())
+    assert accepted.count() == 901
+    fact = {(r["activity_date"], r["user_id"]): (r["event_count"], r["feature_used_count"])
+            for r in star.fact_daily_activity(staging.stg_events(accepted)).collect()}
+    expected = Counter()
+    feature = Counter()
+    for eid, user, t, name, _ in set(events):
+        expected[(t.date(), user)] += 1
+        feature[(t.date(), user)] += name == "feature_used"
+    assert fact == {k: (v, feature[k]) for k, v in expected.items()}
+    keys = incremental.event_keys(src.events())
+    assert keys.count() == 901 and keys.select("record_key").distinct().count() == 901
