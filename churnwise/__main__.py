@@ -9,10 +9,9 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from pyspark.sql import SparkSession
-
 from churnwise.plans.settings import RunSettings
 from churnwise.plans.warehouse_run import run_warehouse
+from churnwise.session import cluster_session
 
 
 def main(argv=None) -> None:
@@ -32,7 +31,7 @@ def main(argv=None) -> None:
     run_at = args.run_at or dt.datetime.combine(as_of, dt.time(23, 0))
     settings = RunSettings(as_of=as_of, run_at=run_at, loaded_at=run_at, pipeline=args.pipeline,
                            lookback_days=args.lookback_days, days_back=args.days_back)
-    spark = SparkSession.builder.appName("churnwise").getOrCreate()
+    spark = cluster_session()
     report = run_warehouse(spark, args.source, args.warehouse, args.export, settings)
     for row in report.collect():
         print(f"{row['table_name']}\t{row['row_count']}")
