@@ -149,7 +149,8 @@ def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame,
     rejected = rejected_rows.count()
     source = f"{table}:{batch_id}"
     rejects = rejects_table(table)
-    if rejected and wh.read(rejects).where(F.col("source") == F.lit(source)).limit(1).count() == 0:
+    if rejected and (not wh.exists(rejects)
+                     or wh.read(rejects).where(F.col("source") == F.lit(source)).limit(1).count() == 0):
         wh.append(rejects, rejected_rows.select(
             F.lit(source).alias("source"), F.col(acceptance.RULE).alias("rule"),
             F.col(key).alias("record_key"), F.to_json(F.struct(*columns)).alias("record")), counted=False)

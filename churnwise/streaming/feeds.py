@@ -59,6 +59,8 @@ def read_feed_stream(spark: SparkSession, folder: str, name: str, schema: Struct
 
 
 def _delta_written(wh: Warehouse, table: str, batch_id: int) -> bool:
+    if not wh.exists(table):
+        return False
     return wh.read(table).where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
 
 
@@ -97,7 +99,7 @@ def process_batch(wh: Warehouse, table: str, batch: DataFrame, extract: DataFram
     wh.append(table, fresh)
     source = f"{table}:stream:{batch_id}"
     rejects = f"{table}_rejects"
-    if wh.read(rejects).where(F.col("source") == F.lit(source)).limit(1).count() == 0:
+    if not wh.exists(rejects) or wh.read(rejects).where(F.col("source") == F.lit(source)).limit(1).count() == 0:
         rejected = tagged.where(F.col(acceptance.RULE).isNotNull())
         wh.append(rejects, rejected.select(
             F.lit(source).alias("source"), F.col(acceptance.RULE).alias("rule"),
