@@ -9,13 +9,14 @@ labelled texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 LONGEST_PIECE = 8
 LONGEST_WORD = 24
@@ -172,10 +173,10 @@ def _score_batch(model: LanguageModel, segmenter: Segmenter, texts: pa.Array) ->
     return names, best
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (the language's probability, 0 to 1) for each row of ``docs``.
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, ``lang_pred`` and ``score`` (the language's probability, 0 to 1) for each row of ``docs``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Texts that
+    ``docs`` needs ``text`` and the columns ``keep``; others are ignored. Texts that
     are null or have no letter, and all texts if the model knows no language, are
     ``und`` with score 0. Of languages that fit equally, the first by name wins.
     """
@@ -186,10 +187,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         segmenter = Segmenter(model.pieces)
         for batch in batches:
             if model.languages:
-                names, best = _score_batch(model, segmenter, batch.column(1))
+                names, best = _score_batch(model, segmenter, batch.column(batch.num_columns - 1))
             else:
                 names, best = ["und"] * len(batch), np.zeros(len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(best)],
-                                             ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(best)],
+                                             [*keep, "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, lang_pred string, score double")
+    chosen = docs.select(*keep, F.col("text").alias("_scored"))
+    schema = StructType([*chosen.schema.fields[:-1], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return chosen.mapInArrow(score, schema)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import (curve_packing, fingerprints, jaccard_join, language, licenses, mixing, packing, quality,
-                           warc)
+from churnwise.llm import (curve_packing, fingerprints, jaccard_join, language, licenses, lines, mixing, packing,
+                           quality, warc)
 from churnwise.session import new_work_dir
 from churnwise.sources.inputs import read_table
 
@@ -86,3 +86,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % or more of their 4-word shingles."""
     return jaccard_join.near_groups(read_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one, and the numbers of those lines."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs)
