@@ -45,7 +45,6 @@ def with_simhash(lines: DataFrame, least_words: int) -> DataFrame:
     step = F.ceil(F.size("words") / MOST_COUNTED).cast("int")
     counted = F.when(F.size("words") > MOST_COUNTED, F.filter("words", lambda w, i: i % step == 0)).otherwise(F.col("words"))
     tokens = (lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), words.alias("words"))
-              .where(F.size("words") >= least_words)
               .select("doc_id", "line_no", "line_key", F.explode(counted).alias("word"))
               .select("doc_id", "line_no", "line_key", F.xxhash64("word").alias("h1"), F.xxhash64("word", F.lit(1)).alias("h2")))
     sums, per_block = [], BLOCK_BITS // LANES
@@ -53,6 +52,7 @@ def with_simhash(lines: DataFrame, least_words: int) -> DataFrame:
         source, shift = ("h1", k) if k < LANE else ("h2", k - LANE)
         sums.append(F.sum(F.shiftrightunsigned(source, shift).bitwiseAND(F.lit(LOWEST))).alias(f"s{k}"))
     voted = tokens.groupBy("doc_id", "line_no", "line_key").agg(F.count("*").alias("n"), *sums)
+    voted = voted.where(F.col("n") >= least_words)  # counted here: an earlier filter would split every line twice
     # A lane's highest bit is set if more than half of the words voted for its bit.
     voted = voted.withColumn("short", (MOST_COUNTED - F.floor(F.col("n") / 2)) * F.lit(LOWEST))
     blocks = []
