@@ -1,6 +1,6 @@
 """Remove lines that repeat, word for word or nearly so, anywhere in the corpus.
 
-Lines are normalised and get a 96-bit SimHash. Lines that agree in one of its
+Lines are normalised and get a 90-bit SimHash. Lines that agree in one of its
 three blocks meet in a join; as two SimHashes that differ in one or two bits
 leave one block alike, none of those pairs is missed. The edit distance between the
 lines' words decides which pairs are links, and of each connected group of lines
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from churnwise.llm.components import connected_components
 from churnwise.session import new_work_dir
 
-BLOCKS, BLOCK_BITS = 3, 32
-#: Votes on four bits are summed in one number, in lanes of 15 bits whose highest stays free for the verdict.
-LANE, LANES = 15, 4
+#: Votes on five bits are summed in one number, in lanes of 12 bits whose highest stays free for the verdict.
+LANE, LANES = 12, 5
+#: Six such numbers make a block of 30 bits.
+BLOCKS, BLOCK_SUMS = 3, 6
 LOWEST = sum(1 << LANE * k for k in range(LANES))
 MOST_COUNTED = (1 << LANE - 1) - 1
 
@@ -38,8 +39,8 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 def with_simhash(lines: DataFrame, least_words: int) -> DataFrame:
     """``doc_id``, ``line_no``, ``line_key`` and the SimHash ``blocks`` of lines of ``least_words`` or more.
 
-    Each word votes on every bit. Lines of more than 16,383 words are hashed
-    from evenly spaced words; all other steps see them whole.
+    Each word votes on every bit. Lines of more than 2,047 words are hashed
+    from evenly spaced words, as a sketch; keys and edit distances come from all.
     """
     words = F.split("line", " ")
     step = F.ceil(F.size("words") / MOST_COUNTED).cast("int")
@@ -47,8 +48,8 @@ def with_simhash(lines: DataFrame, least_words: int) -> DataFrame:
     tokens = (lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), words.alias("words"))
               .select("doc_id", "line_no", "line_key", F.explode(counted).alias("word"))
               .select("doc_id", "line_no", "line_key", F.xxhash64("word").alias("h1"), F.xxhash64("word", F.lit(1)).alias("h2")))
-    sums, per_block = [], BLOCK_BITS // LANES
-    for k in range(BLOCKS * per_block):
+    sums = []
+    for k in range(BLOCKS * BLOCK_SUMS):
         source, shift = ("h1", k) if k < LANE else ("h2", k - LANE)
         sums.append(F.sum(F.shiftrightunsigned(source, shift).bitwiseAND(F.lit(LOWEST))).alias(f"s{k}"))
     voted = tokens.groupBy("doc_id", "line_no", "line_key").agg(F.count("*").alias("n"), *sums)
@@ -56,9 +57,9 @@ def with_simhash(lines: DataFrame, least_words: int) -> DataFrame:
     # A lane's highest bit is set if more than half of the words voted for its bit.
     voted = voted.withColumn("short", (MOST_COUNTED - F.floor(F.col("n") / 2)) * F.lit(LOWEST))
     blocks = []
-    for at in range(0, len(sums), per_block):
+    for at in range(0, len(sums), BLOCK_SUMS):
         verdicts = [F.shiftright((F.col(f"s{at + k}") + F.col("short")).bitwiseAND(F.lit(LOWEST << LANE - 1)), k)
-                    for k in range(per_block)]
+                    for k in range(BLOCK_SUMS)]
         blocks.append(reduce(Column.bitwiseOR, verdicts))
     return voted.select("doc_id", "line_no", "line_key", F.array(*blocks).alias("blocks"))
 

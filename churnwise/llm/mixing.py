@@ -84,10 +84,11 @@ def mixed_pieces(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_
             .withColumn("share", F.col("target") * F.col("blocks") / F.col("source_size")))
     shards = F.greatest(F.lit(1), F.ceil(F.sum("share").over(Window.partitionBy()) / shard_slots))
     chunk = 1 << 16  # slots are listed in chunks, so that no row unfolds into the slots of a whole source
+    tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # named, else the few chunks end in one task
     slots = (plan.withColumn("shards", shards)
              .withColumn("first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil("share") - 1,
                                                        F.lit(chunk).cast("bigint"))))
-             .repartition("source", "first")
+             .repartition(tasks, "source", "first")
              .withColumn("slot", F.explode(F.sequence(F.col("first"), F.least(F.col("first") + chunk, F.ceil("share")) - 1)))
              .select(F.col("source").alias("slot_source"), "slot",
                      F.pmod(F.xxhash64(F.lit(seed), "source", "slot"), "shards").alias("shard"),
@@ -98,7 +99,8 @@ def mixed_pieces(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_
     block_start = F.col("block") * block_words
     taken_to = block_start + F.ceil(F.col("part") * (F.least(F.lit(block_words), F.col("stream_end") - block_start)))
     first = F.greatest("start", block_start)
-    return (blocks.join(slots, F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("block") == F.col("slot_block")))
+    # There are as many slots as blocks, though Spark expects few from so few sources: keep it from a broadcast.
+    return (blocks.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("block") == F.col("slot_block")))
             .select("shard", "slot", "source", "doc_id", (first - F.col("start")).alias("first_word"),
                     (F.least("end", taken_to) - first).alias("n_words"))
             .where("n_words > 0"))
