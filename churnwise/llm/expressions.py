@@ -16,12 +16,19 @@ def split_words(text: Column, separators: str = WHITE_SPACE) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` names it."""
+    """``body`` of a value that is computed once, however often ``body`` names it.
+
+    Needed wherever a lambda looks into an array: a later filter may put the array's expression in place of its
+    column, and the lambda would then compute it again for every element.
+    """
     return F.transform(F.array(value), body)[0]
 
 
 def rolling_hashes(hashes: Column, width: int) -> Column:
     """One hash for each run of ``width`` neighbouring elements; empty if there are fewer."""
-    starts = F.when(F.size(hashes) >= width, F.sequence(F.lit(0), F.size(hashes) - width))
-    return F.coalesce(F.transform(starts, lambda i: F.xxhash64(*[hashes[i + k] for k in range(width)])),
-                      F.array().cast("array<bigint>"))
+    def roll(h: Column) -> Column:
+        starts = F.when(F.size(h) >= width, F.sequence(F.lit(0), F.size(h) - width))
+        return F.coalesce(F.transform(starts, lambda i: F.xxhash64(*[h[i + k] for k in range(width)])),
+                          F.array().cast("array<bigint>"))
+
+    return let(hashes, roll)

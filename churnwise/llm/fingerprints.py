@@ -58,18 +58,18 @@ def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
     df = df.withColumn(kmers, F.when(F.size(hashes) >= KMER, rolling_hashes(F.col(hashes), KMER)).otherwise(whole))
     df = df.withColumn(placed, F.sort_array(F.transform(kmers, lambda h, i: _hash(h).bitwiseOR(
         F.least(i, F.lit(PLACE - 1)).cast("bigint")))))
-    df = df.withColumn(numbered, F.sort_array(_numbered(F.col(placed))))
+    df = df.withColumn(numbered, F.sort_array(let(F.col(placed), _numbered)))
     df = df.withColumn(marked, F.sort_array(F.concat(F.col(numbered), points)))
-    found = F.filter(F.sequence(F.lit(0), F.size(marked) - 1), lambda i: _place(F.col(marked)[i]) == PLACE)
+    found = let(F.col(marked), lambda m: F.filter(F.sequence(F.lit(0), F.size(m) - 1), lambda i: _place(m[i]) == PLACE))
 
-    def element(at: Column, j: Column) -> Column:
-        size = F.size(numbered)
-        first, second = F.col(numbered)[(at - j) % size], F.col(numbered)[(at - j + 1) % size]
+    def element(kmers: Column, at: Column, j: Column) -> Column:
+        first, second = kmers[(at - j) % F.size(kmers)], kmers[(at - j + 1) % F.size(kmers)]
         in_text = _place(first) <= _place(second)
         return F.xxhash64(_hash(F.when(in_text, first).otherwise(second)),
                           _hash(F.when(in_text, second).otherwise(first))).bitwiseAND(F.lit(0xFFFFFFFF))
 
-    signature = F.when(F.size(numbered) > 0, F.transform(found, element)).otherwise(
+    signature = F.when(F.size(numbered) > 0, let(
+        F.col(numbered), lambda n: F.transform(found, lambda at, j: element(n, at, j)))).otherwise(
         F.array_repeat(F.lit(0).cast("bigint"), ORDERS))
     return df.withColumn(name, signature).drop(hashes, kmers, placed, numbered, marked)
 

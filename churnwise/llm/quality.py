@@ -35,10 +35,11 @@ def trusted_ids(labels: DataFrame, most: int = 20_000) -> DataFrame:
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame, prior: float = 5.0) -> list[float]:
     """Log ratio of trusted to raw frequency for each of the :data:`BUCKETS`; all 0 without trusted text.
 
-    ``trusted`` must be bounded, as :func:`trusted_ids` is. All documents count in the raw frequencies.
+    ``trusted`` must be bounded, as :func:`trusted_ids` is. All documents count in the raw frequencies. The trusted
+    counts start from the raw distribution with ``prior`` n-grams a bucket, so that little trusted text says little.
     """
     marked = docs.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
     counts = (marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), word_hashes(F.col("text")).alias("words"))
@@ -46,11 +47,13 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0) -> l
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("good")))
     import numpy as np
 
-    raw, good = np.full(BUCKETS, smoothing), np.full(BUCKETS, smoothing)
+    raw, good = np.ones(BUCKETS), np.zeros(BUCKETS)
     for bucket, n_raw, n_good in counts.collect():  # one row for each bucket at most
         raw[bucket] += n_raw
         good[bucket] += n_good
-    return (np.log(good / good.sum()) - np.log(raw / raw.sum())).tolist()
+    raw /= raw.sum()
+    good += prior * BUCKETS * raw
+    return np.log(good / good.sum() / raw).tolist()
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -73,7 +76,7 @@ def repeated_words(hashes: Column) -> Column:
         F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered(windows)))
 
 
-def score_documents(docs: DataFrame, ratios: list[float], threshold: float = -0.1) -> DataFrame:
+def score_documents(docs: DataFrame, ratios: list[float], threshold: float = -0.08) -> DataFrame:
     """Counts, score and verdict for each document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null or
