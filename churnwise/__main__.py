@@ -26,13 +26,18 @@ def main(argv=None) -> None:
     run.add_argument("--pipeline", default="generate")
     run.add_argument("--lookback-days", type=int, default=7)
     run.add_argument("--days-back", type=int, default=90)
+    run.add_argument("--extract-csv", help="headed CSV extract to load instead of the source folder's table")
+    run.add_argument("--force-reload", action="store_true", help="empty the raw tables and load them anew")
+    run.add_argument("--user-daily", action="store_true", help="export the user-day panel too")
+    run.add_argument("--user-daily-limit", type=int, default=None, help="rows of the panel to export")
     args = parser.parse_args(argv)
     as_of = args.as_of or dt.date.today()
     run_at = args.run_at or dt.datetime.combine(as_of, dt.time(23, 0))
     settings = RunSettings(as_of=as_of, run_at=run_at, loaded_at=run_at, pipeline=args.pipeline,
                            lookback_days=args.lookback_days, days_back=args.days_back)
     spark = cluster_session()
-    report = run_warehouse(spark, args.source, args.warehouse, args.export, settings)
+    report = run_warehouse(spark, args.source, args.warehouse, args.export, settings, args.extract_csv,
+                           args.force_reload, args.user_daily, args.user_daily_limit)
     for row in report.collect():
         print(f"{row['table_name']}\t{row['row_count']}")
 

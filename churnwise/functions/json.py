@@ -6,13 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _is_one_value(col: Column) -> Column:
+    """Parsing alone accepts text behind the first value, so the text must fill one element of a list."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"end"]')))
+    last = F.try_variant_get(parsed, "$[1]", "string")
+    return F.coalesce((last == "end") & F.try_variant_get(parsed, "$[2]", "string").isNull(), F.lit(False))
+
+
 def is_valid_json(col: Column) -> Column:
     """True when the text parses as JSON, NULL when the text is NULL."""
-    return F.when(col.isNotNull(), F.try_parse_json(col).isNotNull())
+    return F.when(col.isNotNull(), _is_one_value(col))
 
 
 def null_or_valid_json(col: Column) -> Column:
-    return col.isNull() | F.try_parse_json(col).isNotNull()
+    return col.isNull() | _is_one_value(col)
 
 
 def string_field(col: Column, key: str) -> Column:

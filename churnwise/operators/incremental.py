@@ -58,9 +58,6 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, keys, batch_keys: DataFra
     return batch.join(hits, on=keys, how="left_anti")
 
 
-TOP_N_IN_ONE_TASK = 100_000
-
-
 def sample_order(seed: int):
     """The sampling order key: lower-case hex MD5 of '<seed>:<user_id>'."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("user_id")))
@@ -70,17 +67,14 @@ def sample_users(users: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     """Exactly ``n`` users, repeatably: ordered by md5('<seed>:<user_id>'), then user_id.
 
     All users when ``n <= 0`` or ``n`` is not below the count. The limit is the
-    sampling feature itself. Up to ``TOP_N_IN_ONE_TASK`` rows Spark plans it as
-    a per-task top-n merged once; beyond that the cut is found without sorting
-    the sample in one task: rows are counted per 4-hex-digit hash prefix (at
+    sampling feature itself. The cut is found without sorting the sample in one
+    task: rows are counted per 4-hex-digit hash prefix (at
     most 65,536 counts), the prefix where the running count reaches ``n`` is
     found, and only the rows of that one prefix are ranked.
     """
     ids = users.select("user_id")
     if n <= 0:
         return ids
-    if n <= TOP_N_IN_ONE_TASK:
-        return ids.orderBy(sample_order(seed), F.col("user_id")).limit(int(n))
     keyed = ids.select("user_id", sample_order(seed).alias("_h")).withColumn("_b", F.substring("_h", 1, 4))
     per_bucket = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
@@ -148,7 +142,7 @@ def event_keys(events: DataFrame) -> DataFrame:
                              "properties_json").distinct()
     keyed = distinct.select(
         "*", F.to_date("event_time").alias("_day"),
-        F.date_trunc("minute", F.col("event_time")).alias("_minute"))
+        (F.hour("event_time") * 60 + F.minute("event_time")).alias("_minute"))
     per_minute = keyed.groupBy("user_id", "_day", "_minute").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("user_id", "_day").orderBy("_minute") \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -72,9 +72,9 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     ``copies`` counts the rows of a key and ``versions`` its distinct whole
     rows (1 means pure replays). Whole rows are compared by a hash of all their
     columns (a 96-bit pair of hashes), so each key's group is reduced map-side
-    and never collected.
+    and never collected. Hashes skip NULLs, so each column's NULL flag is hashed too.
     """
-    cols = [F.col(c) for c in df.columns]
+    cols = [c for name in df.columns for c in (F.col(name), F.col(name).isNull())]
     per_version = (df.select(F.col(key).alias("key_value"), F.xxhash64(*cols).alias("_h64"),
                              F.hash(*cols).alias("_h32"))
                    .groupBy("key_value", "_h64", "_h32").agg(F.count(F.lit(1)).alias("_n")))

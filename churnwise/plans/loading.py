@@ -107,7 +107,11 @@ def load_customer_extract(wh: Warehouse, extract: DataFrame, loaded_at, force_re
                                                         sort_within=["user_id"])}
     if not loaded:
         writes.update({t: (lambda t=t: wh.replace(t, tables[t], sort_within=[_key_of(t)])) for t in ENTITY_TABLES})
+    # A stored raw_users says that the entities are loaded, so it comes last: a stopped load is done again.
+    users = writes.pop("raw_users", None)
     written = run_all(writes)
+    if users:
+        written["raw_users"] = users()
     for table in ENTITY_TABLES:
         counts.append((table, written.get(table, 0)))
     counts.append(("raw_user_attributes", written["raw_user_attributes"]))
@@ -133,8 +137,8 @@ def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame,
 
     Accepted rows are reduced to the first copy per key, rows whose key is
     already stored are skipped, and the rest is appended. Rejected rows are
-    written once per ``batch_id`` (a rerun of the same batch does not repeat
-    them) and always counted.
+    written unless the same row was rejected by the same rule before, and always
+    counted.
     """
     key, columns, tag, _ = acceptance.FEEDS[table]
     tagged = tag(batch, extract).checkpoint(eager=True)
@@ -149,11 +153,13 @@ def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame,
     rejected = rejected_rows.count()
     source = f"{table}:{batch_id}"
     rejects = rejects_table(table)
-    if rejected and (not wh.exists(rejects)
-                     or wh.read(rejects).where(F.col("source") == F.lit(source)).limit(1).count() == 0):
-        wh.append(rejects, rejected_rows.select(
+    if rejected:
+        rows = rejected_rows.select(
             F.lit(source).alias("source"), F.col(acceptance.RULE).alias("rule"),
-            F.col(key).alias("record_key"), F.to_json(F.struct(*columns)).alias("record")), counted=False)
+            F.col(key).alias("record_key"), F.to_json(F.struct(*columns)).alias("record"))
+        if wh.exists(rejects):
+            rows = rows.join(wh.read(rejects).select("rule", "record"), ["rule", "record"], "left_anti").select(*rows.columns)
+        wh.append(rejects, rows, counted=False)
     return inserted, rejected
 
 

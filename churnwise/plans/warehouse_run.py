@@ -8,12 +8,15 @@ is the daily entry point.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.plans import loading, star_build
 from churnwise.plans.settings import RunSettings
-from churnwise.session import new_work_dir
+from churnwise.session import checkpoint_dir, new_work_dir
 from churnwise.sources import export
+from churnwise.sources.csv_extract import csv_scan
 from churnwise.sources.inputs import SourceTables
 from churnwise.sources.warehouse import Warehouse
 
@@ -49,24 +52,34 @@ def export_marts(wh: Warehouse, out_dir: str, include_user_daily: bool = False,
 
 
 def run_warehouse(spark: SparkSession, source_dir: str, root: str, out_dir: str,
-                  settings: RunSettings = DEFAULTS) -> DataFrame:
+                  settings: RunSettings = DEFAULTS, extract_csv: str | None = None, force_reload: bool = False,
+                  include_user_daily: bool = False, user_daily_limit: int | None = None) -> DataFrame:
     """Load, ingest, rebuild the star schema and marts, write the churn summary,
     export the marts and report every table's row count.
 
+    Each run exports to a folder of its own, ``out_dir/<as_of>-<unique>``, so the
+    job can run daily, and again, with the same ``out_dir``. ``extract_csv`` names
+    a headed CSV extract to load instead of the source folder's table.
+    ``force_reload`` first empties the raw tables and drops the job's watermark.
+    The last two arguments export the user-day panel too.
+
     A warehouse without a run log starts from the source folder's. The
     watermark is saved only after every step has succeeded, so a failing step
     raises and leaves it unchanged; the rerun skips the rows already appended.
     """
+    checkpoint_dir(spark)
     wh = loading.open_warehouse(spark, root)
     src = SourceTables(spark, source_dir)
     if not wh.exists("etl_run_log"):
         loading.seed_run_log(wh, src.run_log())
-    loading.load_customer_extract(wh, src.extract(), settings.loaded_at)
+    extract = csv_scan(spark, extract_csv) if extract_csv else src.extract()
+    loading.load_customer_extract(wh, extract, settings.loaded_at, force_reload, settings.pipeline)
     loading.ingest_feeds(wh, src, settings, save_mark=False)
     star_build.build_star_schema(wh, settings)
     star_build.build_bi_report(wh, settings)
     star_build.write_churn_summary(wh)
-    export_marts(wh, out_dir)
+    run_dir = f"{out_dir.rstrip('/')}/{settings.as_of.isoformat()}-{uuid.uuid4().hex[:8]}"
+    export_marts(wh, run_dir, include_user_daily, user_daily_limit)
     loading.advance_watermark(wh, settings)
     tables = RAW_TABLES + tuple(star_build.STAR_KEYS) + tuple(star_build.MART_KEYS) + ("customer_churn_summary",)
     return loading.counts_frame(spark, [(t, wh.row_count(t)) for t in tables])

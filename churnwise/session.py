@@ -25,6 +25,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="churnwise-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return jsc.sc().getCheckpointDir().get()

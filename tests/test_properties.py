@@ -210,10 +210,10 @@ def test_csv_scan_binds_by_header(spark, tmp_path):
     assert typed["region"] is None and typed["nps_score"] == 7
 
 
-def test_large_sample_matches_top_n(spark, monkeypatch):
+def test_sample_matches_top_n(spark):
     users = spark.range(3000).select(F.concat(F.lit("U"), F.col("id").cast("string")).alias("user_id"))
-    expected = {r["user_id"] for r in incremental.sample_users(users, 1234, 7).collect()}
-    monkeypatch.setattr(incremental, "TOP_N_IN_ONE_TASK", 10)
+    in_order = users.orderBy(incremental.sample_order(7), "user_id").limit(1234)
+    expected = {r["user_id"] for r in in_order.collect()}
     got = [r["user_id"] for r in incremental.sample_users(users, 1234, 7).collect()]
     assert len(got) == 1234 and set(got) == expected
     assert incremental.sample_users(users, 2999, 7).count() == 2999
