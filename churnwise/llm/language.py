@@ -126,7 +126,8 @@ class LanguageModel:
         labelled = labelled.where("lang is not null and text is not null")
         sizes = labelled.groupBy("lang").count()
         place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-        sample = labelled.join(sizes, "lang").where(place * F.col("count") < texts_per_language)
+        # One row per language, as many as the model has columns, so texts of a common language stay in their tasks.
+        sample = labelled.join(F.broadcast(sizes), "lang").where(place * F.col("count") < texts_per_language)
         counts = (sample.select("lang", F.explode(letter_words(F.col("text"))).alias("word"))
                   .groupBy("lang", "word").count().toPandas())
         segmenter = Segmenter(pieces)
