@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 
 def _is_one_value(col: Column) -> Column:
-    """Parsing alone accepts text behind the first value, so the text must fill one element of a list."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"end"]')))
-    last = F.try_variant_get(parsed, "$[1]", "string")
-    return F.coalesce((last == "end") & F.try_variant_get(parsed, "$[2]", "string").isNull(), F.lit(False))
+    """Parsing alone accepts text behind the first value, so the text must fill one element of a list.
+
+    Repeated keys are valid JSON; single quotes and NaN are not.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit(',"end"]')), "array<string>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == "end"), F.lit(False))
 
 
 def is_valid_json(col: Column) -> Column:

@@ -87,9 +87,19 @@ def _rejected(tagged: DataFrame, source: str, key: str, columns) -> DataFrame:
         F.to_json(F.struct(*columns)).alias("record"))
 
 
+def accepted_event_copies(events: DataFrame, extract: DataFrame) -> DataFrame:
+    """All accepted events, repeated ones included.
+
+    The JSON rule is checked at the scan, so the text takes part in a shuffle only if a reader asks for it.
+    """
+    customers = extract.select(F.col("customer_id").alias("user_id"))
+    return events.where(null_or_valid_json(F.col("properties_json"))).join(customers, "user_id", "left_semi")
+
+
 def accepted_events(events: DataFrame, extract: DataFrame, keep_order: bool = False) -> DataFrame:
     """One row per accepted ``event_id``, its first accepted copy."""
-    return _accepted(tag_events(events, extract), "event_id", EVENT_COLUMNS, keep_order)
+    firsts = first_per_key(accepted_event_copies(events, extract), "event_id")
+    return firsts.select(*EVENT_COLUMNS, *([ARRIVAL] if keep_order else []))
 
 
 def accepted_invoices(invoices: DataFrame, extract: DataFrame, keep_order: bool = False) -> DataFrame:

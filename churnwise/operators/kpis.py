@@ -43,6 +43,17 @@ def approx_monthly_active_users(stg_events: DataFrame, relative_sd: float = 0.01
             .agg(F.approx_count_distinct("user_id", rsd=relative_sd).cast("double").alias("mau_estimate")))
 
 
+def reactivated_users_monthly(activity: DataFrame) -> DataFrame:
+    """Per month with an active user: users who are back after at least one whole month without activity.
+
+    Each user has at most one row per month before the months are put in order.
+    """
+    months = activity.select("user_id", calendar.month_start(F.col("activity_date")).alias("month_start")).distinct()
+    before = F.lag("month_start").over(Window.partitionBy("user_id").orderBy("month_start"))
+    return (months.withColumn("back", F.coalesce(before < F.add_months("month_start", -1), F.lit(False)))
+            .groupBy("month_start").agg(F.count_if("back").alias("reactivated_users")))
+
+
 def active_customers(spine: DataFrame, stg_subscriptions: DataFrame) -> DataFrame:
     """Per spine day, distinct users with a subscription covering it.
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnwise.operators import (acceptance, kpis, marts, normalize, revenue, scoring,
                                  staging, star)
@@ -33,6 +34,8 @@ class Layers:
     raw_invoices: DataFrame
     raw_tickets: DataFrame
     settings: RunSettings = RunSettings()
+    #: Accepted events with their repeated copies; without it, ``raw_events`` serves.
+    event_copies: DataFrame | None = None
 
     @classmethod
     def from_sources(cls, src: SourceTables, settings: RunSettings = RunSettings()) -> "Layers":
@@ -49,6 +52,7 @@ class Layers:
             raw_invoices=acceptance.accepted_invoices(src.invoices(), extract),
             raw_tickets=acceptance.accepted_tickets(src.tickets(), extract),
             settings=settings,
+            event_copies=acceptance.accepted_event_copies(src.events(), extract),
         )
 
     @classmethod
@@ -82,6 +86,13 @@ class Layers:
     def stg_tickets(self) -> DataFrame:
         return staging.stg_tickets(self.raw_tickets)
 
+    @cached_property
+    def active_days(self) -> DataFrame:
+        """User and day of each event. Copies stay: no first or last day and no distinct count changes by them."""
+        events = self.raw_events if self.event_copies is None else self.event_copies
+        day = F.to_date("event_time")
+        return events.select("user_id", day.alias("event_date"), day.alias("activity_date"), F.lit(1).alias("active_flag"))
+
     # dimensions and facts
     @cached_property
     def dim_user(self) -> DataFrame:
@@ -93,7 +104,7 @@ class Layers:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.dim_date(self.stg_users, self.stg_events)
+        return star.dim_date(self.stg_users, self.active_days)
 
     @cached_property
     def fact_daily_activity(self) -> DataFrame:
@@ -114,11 +125,11 @@ class Layers:
     # KPIs
     @cached_property
     def daily_active_users(self) -> DataFrame:
-        return kpis.daily_active_users(self.fact_daily_activity)
+        return kpis.daily_active_users(self.active_days)
 
     @cached_property
     def monthly_active_users(self) -> DataFrame:
-        return kpis.monthly_active_users(self.fact_daily_activity)
+        return kpis.monthly_active_users(self.active_days)
 
     @cached_property
     def active_customers(self) -> DataFrame:
@@ -148,7 +159,11 @@ class Layers:
 
     @cached_property
     def cohort_retention(self) -> DataFrame:
-        return kpis.cohort_retention(self.raw_users, self.fact_daily_activity)
+        return kpis.cohort_retention(self.raw_users, self.active_days)
+
+    @cached_property
+    def reactivated_users_monthly(self) -> DataFrame:
+        return kpis.reactivated_users_monthly(self.active_days)
 
     # marts
     @cached_property

@@ -125,14 +125,19 @@ def monthly_active_users(spark, source_dir):
     return layers(spark, source_dir).monthly_active_users
 
 
+def reactivated_users_monthly(spark, source_dir):
+    """Users active in a month after at least one whole calendar month without activity."""
+    return layers(spark, source_dir).reactivated_users_monthly
+
+
 def approx_daily_active_users(spark, source_dir):
     """HyperLogLog estimate of distinct active users per day, for very large event volumes."""
-    return kpis.approx_daily_active_users(layers(spark, source_dir).stg_events)
+    return kpis.approx_daily_active_users(layers(spark, source_dir).active_days)
 
 
 def approx_monthly_active_users(spark, source_dir):
     """HyperLogLog estimate of distinct active users per calendar month."""
-    return kpis.approx_monthly_active_users(layers(spark, source_dir).stg_events)
+    return kpis.approx_monthly_active_users(layers(spark, source_dir).active_days)
 
 
 def active_customers(spark, source_dir):

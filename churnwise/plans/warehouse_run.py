@@ -8,6 +8,7 @@ is the daily entry point.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,15 @@ def load_customer_extract_job(spark: SparkSession, source_dir: str) -> DataFrame
     return loading.load_customer_extract(wh, SourceTables(spark, source_dir).extract(), DEFAULTS.loaded_at)
 
 
+def refresh_user_attributes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load an extract on two days; the second load skips the entities but replaces the user attributes."""
+    wh = fresh_warehouse(spark, "attributes")
+    extract = SourceTables(spark, source_dir).extract()
+    for loaded_at in (DEFAULTS.loaded_at - dt.timedelta(days=1), DEFAULTS.loaded_at):
+        loading.load_customer_extract(wh, extract, loaded_at)
+    return wh.read("raw_user_attributes")
+
+
 def ingest_feeds_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest the feeds' rows after the watermark into empty logs and advance it."""
     wh = fresh_warehouse(spark, "ingest")

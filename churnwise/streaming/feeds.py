@@ -4,7 +4,7 @@ A feed is read with ``readStream`` as a folder of arriving Parquet files.
 Each micro-batch goes through ``foreachBatch``:
 
 1. rows are tagged accepted or rejected, accepted rows reduced to the first
-   copy per key in arrival order (file, row index), and keys already in the
+   copy per key in arrival order (file time, file, row index), and keys already in the
    raw log are skipped, so replays and late files insert nothing twice;
 2. the new rows are checkpointed, and each aggregate they feed gets a delta
    row set written under that micro-batch's id, skipped if already written;
@@ -55,7 +55,7 @@ def read_feed_stream(spark: SparkSession, folder: str, name: str, schema: Struct
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return df.select(*[F.col(f.name) for f in schema.fields]).withColumn(ARRIVAL, F.struct(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos")))
+        F.col("_metadata.file_modification_time").alias("arrived"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos")))
 
 
 def _delta_written(wh: Warehouse, table: str, batch_id: int) -> bool:

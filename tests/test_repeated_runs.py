@@ -55,9 +55,9 @@ def test_csv_keeps_white_space_and_counts_rows(spark, tmp_path):
 
 def test_text_behind_json_is_not_json(spark):
     # Deliberately damaged JSON texts, made up for this test.
-    texts = ['{"a":1}', '{"a":1} trailing', '{"a":1},2', '{"a":', "", "[1,2]", None]
+    texts = ['{"a":1}', '{"a":1} trailing', '{"a":1},2', '{"a":', "", "[1,2]", None, '{"a":1,"a":2}', "{'a':1}", "NaN", '"x"']
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json_text.is_valid_json(F.col("t")).alias("ok"))
-    assert {r.t: r.ok for r in df.collect()} == dict(zip(texts, [True, False, False, False, False, True, None]))
+    assert {r.t: r.ok for r in df.collect()} == dict(zip(texts, [True, False, False, False, False, True, None, True, False, False, True]))
 
 
 def test_versions_tell_null_columns_apart(spark):

@@ -34,6 +34,21 @@ def test_churn_model_beats_chance_on_held_out_customers(spark, sf_medium):
     assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
 
 
+def test_churn_features_end_before_the_churn(spark, sf_small):
+    lay = queries.layers(spark, sf_small)
+
+    def features(activity):
+        found = churn_model.churn_features(lay.user_profile, lay.raw_subscriptions, activity, lay.fact_monthly_billing,
+                                           lay.fact_daily_support, DEFAULTS.as_of)
+        return {tuple(r) for r in found.where("label = 1").collect()}
+
+    activity = lay.fact_daily_activity.select("user_id", "activity_date", "event_count", "feature_used_count").checkpoint()
+    ends = lay.fact_churn.select("user_id", "churn_date")
+    later = ends.select("user_id", "churn_date", F.lit(50).cast("long"), F.lit(50).cast("long")).toDF(*activity.columns)
+    before = features(activity)
+    assert before and before == features(activity.unionByName(later))
+
+
 def test_partition_count_does_not_change_results(spark, sf_small):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
