@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from churnwise.session import checkpoint_dir
 
 
+def _flat(edges: DataFrame) -> bool:
+    """Whether each ``high`` has one ``low`` and none is another's ``low``: then every component is a finished star."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        edges.select("low", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return nodes.where("hangs > 1 or (hangs = 1 and holds = 1)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for every node with a link to another.
 
@@ -21,8 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     both = links.where(F.col(a) != F.col(b))
     edges = both.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
-    before = None
-    while True:
+    while not _flat(edges):
         around = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
         smallest = around.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("root"))
         large = (around.join(smallest, "high").where("low > high")
@@ -33,10 +40,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = (large.join(lowest, "high").where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low"))
                  .unionByName(lowest.select("high", F.col("root").alias("low"))))
         edges = small.distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = edges.select(F.col("low").alias("node")).distinct()
     return (edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
             .unionByName(roots.select("node", F.col("node").alias("component"))))
