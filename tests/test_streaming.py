@@ -5,7 +5,7 @@ import os
 import tempfile
 
 from churnwise.streaming import feeds, jobs
-from churnwise.schemas import RAW_EVENTS
+from churnwise.schemas import RAW_EVENTS, RAW_TICKETS
 from tests.sources import write_example
 
 
@@ -45,3 +45,17 @@ def test_activity_deltas_count_once(spark):
     day = {(r["activity_date"], r["user_id"]): r["event_count"] for r in fact.collect()}
     assert day[(dt.date(2024, 2, 1), "A")] == 2
     assert day[(dt.date(2024, 1, 30), "A")] == 2
+
+
+def test_older_file_wins_whatever_its_name(spark):
+    folder = write_example(spark, tickets=[])
+    path = os.path.join(folder, "tickets.parquet")
+    for category in ("billing", "bug"):
+        row = ("t1", "B", dt.datetime(2024, 1, 31, 10), category, None, None)
+        spark.createDataFrame([row], RAW_TICKETS).coalesce(1).write.mode("append").parquet(path)
+    files = sorted(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet"))
+    for age, file in enumerate(files):  # the last by name is the oldest
+        os.utime(file, (1_700_000_000 - 60 * age,) * 2)
+    oldest = next(rows[0]["category"] for f in reversed(files) if (rows := spark.read.parquet(f).collect()))
+    log = jobs.stream_ingest(spark, folder, "raw_tickets", tempfile.mkdtemp(prefix="churnwise-stream-"))
+    assert [r["category"] for r in log.collect()] == [oldest]
