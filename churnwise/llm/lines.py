@@ -97,8 +97,8 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, percent: int = 80) ->
              .where("line_key <> other").select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b"))
              .distinct().checkpoint())
     wanted = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
-    texts = (numbered_lines(docs).select(F.xxhash64("line").alias("line_key"), "line")
-             .join(wanted, "line_key").groupBy("line_key").agg(F.first(letters(F.col("line"))).alias("line")).checkpoint())
+    texts = (numbered_lines(docs).select(F.xxhash64("line").alias("line_key"), letters(F.col("line")).alias("line"))
+             .join(wanted, "line_key").groupBy("line_key").agg(F.first("line").alias("line")).checkpoint())
     left = texts.select(F.col("line_key").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("line_key").alias("b"), F.col("line").alias("line_b"))
     links = pairs.join(left, "a").join(right, "b").where(similar(F.col("line_a"), F.col("line_b"), percent)).select("a", "b")
