@@ -7,6 +7,7 @@ refuse bad input before publishing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -106,17 +107,19 @@ def reference_violations(child: DataFrame, parent: DataFrame, child_key: str, ta
                           F.col(child_key).cast("string").alias("detail"))
 
 
-def require_none(violations, sample: int = 5) -> None:
-    """Run several checks as one Spark job; raise with a sample of each failed check."""
-    parts = [v.limit(sample) for v in violations]
-    if not parts:
-        return
-    found = reduce(DataFrame.unionByName, parts).collect()
+def require_none(violations, store: Callable[[DataFrame], str], sample: int = 5) -> None:
+    """Run several checks as one Spark job; raise with a sample of each failed check.
+
+    ``store`` is given all violations before the error is raised and returns where they are.
+    """
+    found = reduce(DataFrame.unionByName, [v.limit(sample) for v in violations]).collect()
     if found:
         by_check = {}
         for row in found:
             by_check.setdefault(row["check"], []).append(row["detail"])
-        raise ConstraintViolation("; ".join(f"{c}: {', '.join(map(str, d))}" for c, d in by_check.items()))
+        stored = store(reduce(DataFrame.unionByName, violations))
+        examples = "; ".join(f"{c}: {', '.join(map(str, d))}" for c, d in by_check.items())
+        raise ConstraintViolation(f"{stored}; for example {examples}")
 
 
 def count_if(condition) -> F.Column:

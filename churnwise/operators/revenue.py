@@ -1,4 +1,4 @@
-"""Revenue, payment and product-adoption reports."""
+"""Revenue, payment, support, churn-risk and product-adoption reports."""
 
 from __future__ import annotations
 
@@ -34,3 +34,22 @@ def feature_adoption_monthly(stg: DataFrame) -> DataFrame:
     used = stg.where((F.col("event_name") == F.lit("feature_used")) & F.col("feature").isNotNull())
     return used.groupBy(calendar.month_start(F.col("event_date")).alias("month_start"), "feature").agg(
         F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("events"))
+
+
+def support_sla_daily(stg_tickets: DataFrame, hours: float = 24) -> DataFrame:
+    """Per creation day and category: tickets, those resolved within ``hours``, and their share.
+
+    Unresolved tickets count as late, however young they are.
+    """
+    return (stg_tickets.groupBy("created_date", "category")
+            .agg(F.count("*").alias("tickets"), F.count_if(F.col("resolution_hours") <= hours).alias("resolved_24h"))
+            .withColumn("sla_share", F.col("resolved_24h") / F.col("tickets")))
+
+
+def churn_risk_by_segment(summary: DataFrame, probabilities: DataFrame) -> DataFrame:
+    """Per industry, region and plan: customers, how many churned, and the mean churn probability of the others."""
+    active = probabilities.groupBy("user_id").agg(F.first("churn_probability").alias("churn_probability"))
+    risk = F.when(F.col("is_churned") == 0, F.col("churn_probability"))
+    return (summary.join(active, "user_id", "left").groupBy("industry", "region", "plan_name")
+            .agg(F.count("*").alias("customers"), F.sum("is_churned").alias("churned_customers"),
+                 F.avg("is_churned").alias("churn_rate"), F.avg(risk).alias("mean_churn_probability")))

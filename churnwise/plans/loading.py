@@ -38,7 +38,13 @@ def ingest_frame(spark: SparkSession, counts) -> DataFrame:
     return spark.createDataFrame([(name, int(a), int(b)) for name, a, b in counts], schemas.INGEST_COUNTS)
 
 
-def _validated_entities(extract: DataFrame, loaded_at):
+def store_violations(wh: Warehouse, found: DataFrame) -> str:
+    """Add all violations to the table ``constraint_violations``; returns how many there are and where."""
+    added = wh.append("constraint_violations", found.withColumn("found_at", F.current_timestamp()))
+    return f"{added} violations in table constraint_violations"
+
+
+def _validated_entities(wh: Warehouse, extract: DataFrame, loaded_at):
     """Typed extract split into the raw entities, with keys and references checked.
 
     The typed extract is checkpointed once, which also evaluates the strict
@@ -68,7 +74,7 @@ def _validated_entities(extract: DataFrame, loaded_at):
                                      "raw_subscriptions"),
         quality.reference_violations(tables["raw_nps"], tables["raw_users"], "user_id", "raw_nps"),
     ]
-    quality.require_none(checks)
+    quality.require_none(checks, lambda found: store_violations(wh, found))
     return tables
 
 
@@ -90,7 +96,7 @@ def load_customer_extract(wh: Warehouse, extract: DataFrame, loaded_at, force_re
     the entities and the three logs and drops ``pipeline``'s watermark, so the
     next ingestion refills the logs from its first-run window.
     """
-    tables = _validated_entities(extract, loaded_at)
+    tables = _validated_entities(wh, extract, loaded_at)
     spark = wh.spark
     loaded = wh.exists("raw_users") and not wh.read("raw_users").isEmpty()
     counts = []

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import (acceptance, churn_model, incremental, kpis, normalize,
-                                 quality, scoring)
+                                 quality, revenue, scoring)
 from churnwise.plans.layers import Layers
 from churnwise.plans.settings import RunSettings
 from churnwise.sources.inputs import SourceTables
@@ -203,6 +203,17 @@ def payment_failure_summary(spark, source_dir):
     return layers(spark, source_dir).payment_failure_summary
 
 
+def support_sla_daily(spark, source_dir):
+    """Share of support tickets resolved within 24 hours, per creation day and category."""
+    return revenue.support_sla_daily(layers(spark, source_dir).stg_tickets)
+
+
+def churn_risk_by_segment(spark, source_dir):
+    """Churn rate and mean churn probability per industry, region and plan, for account managers."""
+    return revenue.churn_risk_by_segment(customer_churn_summary(spark, source_dir),
+                                         churn_propensity_model(spark, source_dir))
+
+
 def feature_adoption_monthly(spark, source_dir):
     """Distinct users and events per product feature and month."""
     return layers(spark, source_dir).feature_adoption_monthly

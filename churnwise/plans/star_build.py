@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from churnwise.operators import kpis, marts, quality
 from churnwise.plans.concurrency import run_all
 from churnwise.plans.layers import Layers
-from churnwise.plans.loading import counts_frame, new_run_id
+from churnwise.plans.loading import counts_frame, new_run_id, store_violations
 from churnwise.plans.settings import RunSettings
 from churnwise.sources.warehouse import Warehouse, publish, read_staged, stage
 
@@ -38,13 +38,14 @@ MART_KEYS = {
 
 def _stage_checked(wh: Warehouse, run_id: str, table: str, df: DataFrame, keys, sort_within=None):
     staged = stage(wh, table, df, run_id, sort_within=sort_within)
-    quality.require_unique(read_staged(wh, staged), keys, table)
+    _check_staged(wh, {table: staged}, {table: keys})
     return staged
 
 
 def _check_staged(wh: Warehouse, staged: dict, keys: dict) -> None:
     """Key checks of all staged tables, run as one job before anything is published."""
-    quality.require_none([quality.unique_violations(read_staged(wh, staged[t]), keys[t], t) for t in keys])
+    quality.require_none([quality.unique_violations(read_staged(wh, staged[t]), keys[t], t) for t in keys],
+                         lambda found: store_violations(wh, found))
 
 
 def build_star_schema(wh: Warehouse, settings: RunSettings = RunSettings()) -> DataFrame:

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import quality
+from churnwise.operators import quality, revenue
 from churnwise.plans import loading, star_build, warehouse_run
 from churnwise.plans.layers import Layers
 from churnwise.plans.settings import RunSettings
@@ -45,6 +45,23 @@ def test_load_rejects_repeated_customer(spark):
     assert not wh.exists("raw_users")
 
 
+def test_all_violations_are_stored(spark):
+    many = [("x",)] * 2 + [(str(k),) for k in range(20)] * 2
+    wh = new_warehouse(spark)
+    found = quality.unique_violations(spark.createDataFrame(many, "k string"), "k", "t")
+    with pytest.raises(quality.ConstraintViolation, match="21 violations"):
+        quality.require_none([found], lambda bad: loading.store_violations(wh, bad))
+    assert wh.read("constraint_violations").count() == 21
+
+
+def test_churn_risk_counts_every_customer_once(spark):
+    summary = spark.createDataFrame([("a", None, "eu", "Pro", 0), ("b", None, "eu", "Pro", 1), ("c", "it", "eu", "Pro", 1)],
+                                    "user_id string, industry string, region string, plan_name string, is_churned int")
+    scores = spark.createDataFrame([("a", 0.25)], "user_id string, churn_probability double")
+    rows = {tuple(r) for r in revenue.churn_risk_by_segment(summary, scores).collect()}
+    assert rows == {(None, "eu", "Pro", 2, 1, 0.5, 0.25), ("it", "eu", "Pro", 1, 1, 1.0, None)}
+
+
 def test_load_rejects_plan_case_collision(spark):
     rows = [r if r[0] != "A" else r[:4] + ("basic",) + r[5:] for r in EXAMPLE_EXTRACT]
     src = SourceTables(spark, write_sources(spark, extract=rows))
