@@ -39,21 +39,20 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 def with_simhash(lines: DataFrame, least_words: int) -> DataFrame:
     """``doc_id``, ``line_no``, ``line_key`` and the SimHash ``blocks`` of lines of ``least_words`` or more.
 
-    Each word votes on every bit. Lines of more than 2,047 words are hashed
-    from evenly spaced words, as a sketch; keys and edit distances come from all.
+    Each word votes on every bit. A line of 2,047 words or more comes in parts, numbered by
+    ``part``, that have their count ``n`` and their ``sums`` of votes in place of blocks: see :func:`long_simhash`.
     """
     words = F.split("line", " ")
-    step = F.ceil(F.size("words") / MOST_COUNTED).cast("int")
-    counted = F.when(F.size("words") > MOST_COUNTED, F.filter("words", lambda w, i: i % step == 0)).otherwise(F.col("words"))
-    tokens = (lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), words.alias("words"))
-              .select("doc_id", "line_no", "line_key", F.explode(counted).alias("word"))
-              .select("doc_id", "line_no", "line_key", F.xxhash64("word").alias("h1"), F.xxhash64("word", F.lit(1)).alias("h2")))
+    tokens = (lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), F.posexplode(words).alias("at", "word"))
+              .select("doc_id", "line_no", "line_key", F.floor(F.col("at") / MOST_COUNTED).cast("int").alias("part"),
+                      F.xxhash64("word").alias("h1"), F.xxhash64("word", F.lit(1)).alias("h2")))
     sums = []
     for k in range(BLOCKS * BLOCK_SUMS):
         source, shift = ("h1", k) if k < LANE else ("h2", k - LANE)
         sums.append(F.sum(F.shiftrightunsigned(source, shift).bitwiseAND(F.lit(LOWEST))).alias(f"s{k}"))
-    voted = tokens.groupBy("doc_id", "line_no", "line_key").agg(F.count("*").alias("n"), *sums)
-    voted = voted.where(F.col("n") >= least_words)  # counted here: an earlier filter would split every line twice
+    voted = tokens.groupBy("doc_id", "line_no", "line_key", "part").agg(F.count("*").alias("n"), *sums)
+    # Counted here: an earlier filter would split every line twice.
+    voted = voted.where((F.col("n") >= least_words) | (F.col("part") > 0))
     # A lane's highest bit is set if more than half of the words voted for its bit.
     voted = voted.withColumn("short", (MOST_COUNTED - F.floor(F.col("n") / 2)) * F.lit(LOWEST))
     blocks = []
@@ -61,7 +60,23 @@ def with_simhash(lines: DataFrame, least_words: int) -> DataFrame:
         verdicts = [F.shiftright((F.col(f"s{at + k}") + F.col("short")).bitwiseAND(F.lit(LOWEST << LANE - 1)), k)
                     for k in range(BLOCK_SUMS)]
         blocks.append(reduce(Column.bitwiseOR, verdicts))
-    return voted.select("doc_id", "line_no", "line_key", F.array(*blocks).alias("blocks"))
+    whole = (F.col("part") == 0) & (F.col("n") < MOST_COUNTED)
+    return voted.select("doc_id", "line_no", "line_key", "part", "n", F.when(whole, F.array(*blocks)).alias("blocks"),
+                        F.when(~whole, F.array(*[f"s{k}" for k in range(len(sums))])).alias("sums"))
+
+
+def long_simhash(lines: DataFrame) -> DataFrame:
+    """``line_key`` and ``blocks`` of the lines that :func:`with_simhash` left in parts, from the votes of all parts."""
+    parts = (lines.where("sums is not null").groupBy("line_key", "part")
+             .agg(F.first("n").alias("n"), F.first("sums").alias("sums")))
+    lanes = F.array(*[F.shiftrightunsigned("packed", LANE * k).bitwiseAND(F.lit((1 << LANE) - 1)) for k in range(LANES)])
+    votes = (parts.select("line_key", "n", F.posexplode("sums").alias("k", "packed"))
+             .select("line_key", "n", "k", F.posexplode(lanes).alias("lane", "votes"))
+             .groupBy("line_key", "k", "lane").agg((F.sum("votes") * 2 > F.sum("n")).cast("bigint").alias("bit")))
+    place = F.expr(f"cast({LANE} * lane + {LANE - 1} - k % {BLOCK_SUMS} as int)")
+    return (votes.groupBy("line_key", F.expr(f"k div {BLOCK_SUMS}").alias("block"))
+            .agg(F.sum(F.call_function("shiftleft", "bit", place)).alias("bits"))
+            .groupBy("line_key").agg(F.array_sort(F.collect_list(F.struct("block", "bits")))["bits"].alias("blocks")))
 
 
 def letters(line: Column) -> Column:
@@ -87,7 +102,8 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, percent: int = 80) ->
     path = new_work_dir(spark, "line-groups")
     with_simhash(numbered_lines(docs), least_words).write.parquet(f"{path}/lines")
     lines = spark.read.parquet(f"{path}/lines")
-    distinct = lines.groupBy("line_key").agg(F.first("blocks").alias("blocks"))
+    distinct = (lines.where("blocks is not null").groupBy("line_key").agg(F.first("blocks").alias("blocks"))
+                .unionByName(long_simhash(lines)))
     keyed = distinct.select("line_key", F.posexplode("blocks").alias("block", "bits"))
     # Each line is compared with the first and the last of its block, so a block of near copies makes no all-pairs list.
     ends = (keyed.groupBy("block", "bits").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
@@ -103,7 +119,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, percent: int = 80) ->
     right = texts.select(F.col("line_key").alias("b"), F.col("line").alias("line_b"))
     links = pairs.join(left, "a").join(right, "b").where(similar(F.col("line_a"), F.col("line_b"), percent)).select("a", "b")
     groups = connected_components(links)
-    grouped = (lines.select("doc_id", "line_no", "line_key").join(groups, F.col("line_key") == F.col("node"), "left")
+    grouped = (lines.where("part = 0").select("doc_id", "line_no", "line_key").join(groups, F.col("line_key") == F.col("node"), "left")
                .select("doc_id", "line_no", F.coalesce("component", "line_key").alias("group")))
     firsts = (grouped.groupBy("group").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
               .where("n > 1"))

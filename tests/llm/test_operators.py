@@ -157,6 +157,24 @@ def test_nearly_equal_lines_are_linked(spark):
     assert [(r.doc_id, r.line_no) for r in found] == [(2, 0)]
 
 
+def test_every_word_of_a_long_line_votes(spark):
+    rows = []
+    for k in range(6):
+        words = [f"word{k}x{i}" for i in range(3000)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:3] + ["added"] + words[3:]))]
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [1, 3, 5, 7, 9, 11]
+
+
+def test_long_lines_have_the_simhash_of_short_ones(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, " ".join(f"w{k}x{i % 37}" for i in range(20 + 9 * k))) for k in range(9)],
+                                 "doc_id long, text string")
+    whole = {r.line_key: r.blocks for r in lines.with_simhash(lines.numbered_lines(docs), 5).collect()}
+    monkeypatch.setattr(lines, "MOST_COUNTED", 15)
+    parts = lines.with_simhash(lines.numbered_lines(docs), 5)
+    assert {r.line_key: r.blocks for r in lines.long_simhash(parts).collect()} == whole
+
+
 def test_fingerprints(docs):
     texts = reference.texts_of(docs)
     ids = sorted(texts)
