@@ -1,10 +1,10 @@
 """Remove lines that repeat, word for word or nearly so, anywhere in the corpus.
 
 Lines are normalised and get a 90-bit SimHash. Lines that agree in one of its
-three blocks meet in a join; as two SimHashes that differ in one or two bits
-leave one block alike, none of those pairs is missed. The edit distance between the
-lines' words decides which pairs are links, and of each connected group of lines
-one occurrence stays: the first by document and line number.
+three blocks meet in a join. Within a block, all lines that are not in one group yet are
+compared: the SimHash tells which pairs are near, and the edit distance between
+the lines' words decides which are links. Of each connected group of lines one
+occurrence stays: the first by document and line number.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ LANE, LANES = 12, 5
 BLOCKS, BLOCK_SUMS = 3, 6
 LOWEST = sum(1 << LANE * k for k in range(LANES))
 MOST_COUNTED = (1 << LANE - 1) - 1
+#: Of 60 SimHash bits, about 12 differ between lines with a fifth of the words changed, and 30 between unrelated ones.
+FARTHEST = 26
+#: A block of more lines is compared in several parts.
+BLOCK_LINES = 1000
 
 
 def normalised(line: Column) -> Column:
@@ -79,9 +83,13 @@ def long_simhash(lines: DataFrame) -> DataFrame:
             .groupBy("line_key").agg(F.array_sort(F.collect_list(F.struct("block", "bits")))["bits"].alias("blocks")))
 
 
-def letters(line: Column) -> Column:
-    """The line with one character for each word, so that edit distance counts words and long lines stay cheap."""
-    return F.array_join(F.transform(F.split(line, " "), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(256)))), "")
+def word_hashes(line: Column) -> Column:
+    return F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
+
+
+def letters(hashes: Column) -> Column:
+    """One character for each word, so that edit distance counts words and long lines stay cheap."""
+    return F.array_join(F.transform(hashes, lambda h: F.char(F.pmod(h, F.lit(256)))), "")
 
 
 def similar(a: Column, b: Column, percent: int) -> Column:
@@ -90,35 +98,72 @@ def similar(a: Column, b: Column, percent: int) -> Column:
     return F.call_function("levenshtein", a, b, most) >= 0  # -1 beyond the limit
 
 
+def _links(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` of line keys ``a`` and ``b`` whose lines are similar."""
+    left = lines.select(F.col("line_key").alias("a"), F.col("line").alias("line_a"))
+    right = lines.select(F.col("line_key").alias("b"), F.col("line").alias("line_b"))
+    return (pairs.distinct().join(left, "a").join(right, "b")
+            .where(similar(F.col("line_a"), F.col("line_b"), percent)).select("a", "b").checkpoint())
+
+
+def similar_lines(lines: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar lines that have one of their ``keys`` in common.
+
+    ``lines`` has ``line_key``, ``line`` (as :func:`letters`), ``sketch`` (60 SimHash bits) and ``keys``. The lines
+    of one key are a block. All are first compared with one of them, which joins up large groups of near copies.
+    Then every line outside the block's largest group is compared with all lines of other groups.
+    """
+    spark = lines.sparkSession
+    path = new_work_dir(spark, "line-blocks")
+    keyed = lines.select("line_key", "sketch", F.length("line").alias("words"), F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("line_key").alias("low"), F.count("*").alias("size")).where("size > 1")
+    keyed.join(shared, "key").write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members")
+    links = _links(members.where("line_key <> low").select(F.col("low").alias("a"), F.col("line_key").alias("b")), lines, percent)
+
+    groups = connected_components(links)
+    grouped = (members.where("size > 2").join(groups, F.col("line_key") == F.col("node"), "left")
+               .select("key", "line_key", "sketch", "words", "low", F.coalesce("component", "line_key").alias("group")))
+    main = (grouped.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
+            .agg(F.max("n").alias("most"), F.max_by("group", F.struct("n", "group")).alias("main"), F.sum("n").alias("size"))
+            .where("most < size").select("key", "main", F.ceil(F.col("size") / BLOCK_LINES).alias("parts")))
+    apart = grouped.where("line_key <> low").join(main, "key")
+    # The outer lines of a large block are dealt to several parts, and each part meets the whole block.
+    outside = apart.where("group <> main").select("key", F.pmod(F.xxhash64("line_key"), "parts").alias("part"), *[
+        F.col(c).alias(f"{c}_a") for c in ("line_key", "sketch", "words", "group")])
+    everyone = apart.select("key", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
+                            "line_key", "sketch", "words", "group", "main")
+    few_edits = F.abs(F.col("words") - F.col("words_a")) * 100 <= F.greatest("words", "words_a") * (100 - percent)
+    near = F.bit_count(F.col("sketch").bitwiseXOR(F.col("sketch_a"))) <= FARTHEST
+    once = (F.col("group") == F.col("main")) | (F.col("line_key_a") < F.col("line_key"))
+    pairs = (outside.join(everyone, ["key", "part"]).where((F.col("group") != F.col("group_a")) & once & few_edits & near)
+             .select(F.least("line_key", "line_key_a").alias("a"), F.greatest("line_key", "line_key_a").alias("b")))
+    return links.unionByName(_links(pairs, lines, percent))
+
+
 def repeated_lines(docs: DataFrame, least_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``line_no`` and ``group`` of all lines that repeat an earlier one.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Lines that
     are equal once normalised repeat each other, and so do lines of a similarity of
-    ``percent`` or more that the SimHash blocks bring together; groups are
+    ``percent`` or more that a SimHash block brings together; groups are
     connected. Lines of fewer than ``least_words`` words never count, nor do null texts.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "line-groups")
     with_simhash(numbered_lines(docs), least_words).write.parquet(f"{path}/lines")
     lines = spark.read.parquet(f"{path}/lines")
-    distinct = (lines.where("blocks is not null").groupBy("line_key").agg(F.first("blocks").alias("blocks"))
-                .unionByName(long_simhash(lines)))
-    keyed = distinct.select("line_key", F.posexplode("blocks").alias("block", "bits"))
-    # Each line is compared with the first and the last of its block, so a block of near copies makes no all-pairs list.
-    ends = (keyed.groupBy("block", "bits").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
-            .where("low <> high"))
-    pairs = (keyed.join(ends, ["block", "bits"])
-             .select("line_key", F.explode(F.array("low", "high")).alias("other"))
-             .where("line_key <> other").select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b"))
-             .distinct().checkpoint())
-    wanted = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
-    texts = (numbered_lines(docs).select(F.xxhash64("line").alias("line_key"), "line")
-             .join(wanted, "line_key").groupBy("line_key").agg(F.first(letters(F.col("line"))).alias("line")).checkpoint())
-    left = texts.select(F.col("line_key").alias("a"), F.col("line").alias("line_a"))
-    right = texts.select(F.col("line_key").alias("b"), F.col("line").alias("line_b"))
-    links = pairs.join(left, "a").join(right, "b").where(similar(F.col("line_a"), F.col("line_b"), percent)).select("a", "b")
-    groups = connected_components(links)
+    hashed = (lines.where("blocks is not null").groupBy("line_key").agg(F.first("blocks").alias("blocks"))
+              .unionByName(long_simhash(lines)))
+    texts = (numbered_lines(docs).select(F.xxhash64("line").alias("line_key"), word_hashes(F.col("line")).alias("hashes"))
+             .select("line_key", letters(F.col("hashes")).alias("line"))
+             .where(F.length("line") >= least_words)
+             .groupBy("line_key").agg(F.first("line").alias("line")))
+    sketch = F.col("blocks")[0].bitwiseOR(F.shiftrightunsigned(F.col("blocks")[1], BLOCK_SUMS))
+    block_keys = F.transform("blocks", lambda bits, k: F.xxhash64(k, bits))
+    (hashed.join(texts, "line_key").select("line_key", "line", sketch.alias("sketch"), block_keys.alias("keys"))
+     .write.parquet(f"{path}/distinct"))
+    groups = connected_components(similar_lines(spark.read.parquet(f"{path}/distinct"), percent))
     grouped = (lines.where("part = 0").select("doc_id", "line_no", "line_key").join(groups, F.col("line_key") == F.col("node"), "left")
                .select("doc_id", "line_no", F.coalesce("component", "line_key").alias("group")))
     firsts = (grouped.groupBy("group").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))

@@ -175,6 +175,14 @@ def test_long_lines_have_the_simhash_of_short_ones(spark, monkeypatch):
     assert {r.line_key: r.blocks for r in lines.long_simhash(parts).collect()} == whole
 
 
+def test_all_groups_of_a_block_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK_LINES", 3)
+    texts = ["abcdefghij", "klmnopqrst", "klmnopqrsX", "0123456789", "012345678X", "uvwxyzABCD"]
+    rows = [(k, line, 0, [7]) for k, line in enumerate(texts)]
+    table = spark.createDataFrame(rows, "line_key long, line string, sketch long, keys array<long>")
+    assert {(r.a, r.b) for r in lines.similar_lines(table, 80).collect()} == {(1, 2), (3, 4)}
+
+
 def test_fingerprints(docs):
     texts = reference.texts_of(docs)
     ids = sorted(texts)
