@@ -1,7 +1,9 @@
 """Remove lines that repeat, word for word or nearly so, anywhere in the corpus.
 
 Lines are normalised and get a 90-bit SimHash. Lines that agree in one of its
-three blocks meet in a join. Within a block, all lines that are not in one group yet are
+three blocks meet in a join, and so do lines that share one of a few runs of
+three words: a changed word in five flips about 18 of the 90 bits, too many for
+blocks alone. Within a block, all lines that are not in one group yet are
 compared: the SimHash tells which pairs are near, and the edit distance between
 the lines' words decides which are links. Of each connected group of lines one
 occurrence stays: the first by document and line number.
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
+from churnwise.llm.expressions import rolling_hashes
 from churnwise.session import new_work_dir
 
 #: Votes on five bits are summed in one number, in lanes of 12 bits whose highest stays free for the verdict.
@@ -23,6 +26,8 @@ LANE, LANES = 12, 5
 BLOCKS, BLOCK_SUMS = 3, 6
 LOWEST = sum(1 << LANE * k for k in range(LANES))
 MOST_COUNTED = (1 << LANE - 1) - 1
+#: Lines also meet by runs of words. Of two lines with a fifth of the words changed, about a third of the runs are equal.
+RUN, RUN_KEYS = 3, 12
 #: Of 60 SimHash bits, about 12 differ between lines with a fifth of the words changed, and 30 between unrelated ones.
 FARTHEST = 26
 #: A block of more lines is compared in several parts.
@@ -92,6 +97,16 @@ def letters(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.char(F.pmod(h, F.lit(256)))), "")
 
 
+def run_keys(hashes: Column) -> Column:
+    """The smallest hashes of the line's runs of three words; all of them for lines of up to 14 words.
+
+    A line of five words also gets a key without its middle word, whose change leaves no run of three.
+    """
+    runs = F.slice(F.array_sort(F.array_distinct(rolling_hashes(hashes, RUN))), 1, RUN_KEYS)
+    around = F.when(F.size(hashes) == 5, F.array(F.xxhash64(*[F.get(hashes, F.lit(k)) for k in (0, 1, 3, 4)])))
+    return F.concat(runs, F.coalesce(around, F.array().cast("array<bigint>")))
+
+
 def similar(a: Column, b: Column, percent: int) -> Column:
     """Whether at most ``100 - percent`` of a hundred words must be changed, added or removed between two lines."""
     most = F.floor(F.greatest(F.length(a), F.length(b)) * (100 - percent) / 100).cast("int")
@@ -146,7 +161,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, percent: int = 80) ->
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Lines that
     are equal once normalised repeat each other, and so do lines of a similarity of
-    ``percent`` or more that a SimHash block brings together; groups are
+    ``percent`` or more that a SimHash block or a run of words brings together; groups are
     connected. Lines of fewer than ``least_words`` words never count, nor do null texts.
     """
     spark = docs.sparkSession
@@ -156,12 +171,12 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, percent: int = 80) ->
     hashed = (lines.where("blocks is not null").groupBy("line_key").agg(F.first("blocks").alias("blocks"))
               .unionByName(long_simhash(lines)))
     texts = (numbered_lines(docs).select(F.xxhash64("line").alias("line_key"), word_hashes(F.col("line")).alias("hashes"))
-             .select("line_key", letters(F.col("hashes")).alias("line"))
+             .select("line_key", letters(F.col("hashes")).alias("line"), run_keys(F.col("hashes")).alias("runs"))
              .where(F.length("line") >= least_words)
-             .groupBy("line_key").agg(F.first("line").alias("line")))
+             .groupBy("line_key").agg(F.first("line").alias("line"), F.first("runs").alias("runs")))
     sketch = F.col("blocks")[0].bitwiseOR(F.shiftrightunsigned(F.col("blocks")[1], BLOCK_SUMS))
     block_keys = F.transform("blocks", lambda bits, k: F.xxhash64(k, bits))
-    (hashed.join(texts, "line_key").select("line_key", "line", sketch.alias("sketch"), block_keys.alias("keys"))
+    (hashed.join(texts, "line_key").select("line_key", "line", sketch.alias("sketch"), F.concat(block_keys, "runs").alias("keys"))
      .write.parquet(f"{path}/distinct"))
     groups = connected_components(similar_lines(spark.read.parquet(f"{path}/distinct"), percent))
     grouped = (lines.where("part = 0").select("doc_id", "line_no", "line_key").join(groups, F.col("line_key") == F.col("node"), "left")

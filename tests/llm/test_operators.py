@@ -175,6 +175,20 @@ def test_long_lines_have_the_simhash_of_short_ones(spark, monkeypatch):
     assert {r.line_key: r.blocks for r in lines.long_simhash(parts).collect()} == whole
 
 
+def test_lines_with_a_fifth_of_the_words_changed_are_linked(spark):
+    random = np.random.default_rng(5)
+    rows = []
+    for k in range(300):
+        size = int(random.integers(5, 60))
+        words = [f"w{x}" for x in random.integers(0, 5000, size)]
+        changed = list(words)
+        for at in random.choice(size, size // 5, replace=False):
+            changed[at] = f"new{k}x{at}"
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+    found = {r.doc_id for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= set(range(1, 600, 2)) and len(found) >= 297
+
+
 def test_all_groups_of_a_block_are_compared(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK_LINES", 3)
     texts = ["abcdefghij", "klmnopqrst", "klmnopqrsX", "0123456789", "012345678X", "uvwxyzABCD"]
