@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import (curve_packing, fingerprints, jaccard_join, language, licenses, lines, mixing, packing,
-                           quality, warc)
+from churnwise.llm import (alignment, curve_packing, fingerprints, jaccard_join, language, licenses, lines, mixing,
+                           near_copies, packing, quality, resampling, warc)
 from churnwise.session import new_work_dir
 from churnwise.sources.inputs import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def word_vocabulary() -> str:
@@ -26,6 +27,11 @@ def piece_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY)
 
 
+def byte_vocabulary() -> str:
+    """Path of the byte-level BPE vocabulary in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)
+
+
 def best_fit_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """Token id matrices of all documents, packed by best-fit decreasing."""
     return packing.pack_best_fit(read_table(spark, folder, "documents"), word_vocabulary())
@@ -92,3 +98,18 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document's text without the lines that repeat an earlier one, and the numbers of those lines."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs)
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents whose words are distributed like those of the benchmark texts, in order."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary line up in every document."""
+    return alignment.align_tokenizers(read_table(spark, folder, "documents"), byte_vocabulary(), piece_vocabulary())
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % or more of their 5-word shingles, and the one of each group to keep."""
+    return near_copies.group_near_copies(read_table(spark, folder, "documents"))

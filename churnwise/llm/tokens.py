@@ -28,7 +28,7 @@ MAX_CACHED_CHUNKS = 1_000_000
 MAX_CACHED_BYTES = 64
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_of_symbol() -> dict[str, int]:
     """Byte-level BPE writes printable bytes as themselves and the others as code points from 256."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(printable)]
@@ -39,7 +39,7 @@ def _fast_merger(vocab: dict[str, int], special: set[str]):
     """``tiktoken``'s merge function over the vocabulary; a word's bytes end with :data:`_WORD_END`."""
     import tiktoken
 
-    symbols = _byte_of_symbol()
+    symbols = byte_of_symbol()
     ranks = {}
     for token, rank in vocab.items():
         if token not in special:
