@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 def _is_one_value(col: Column) -> Column:
     """Parsing alone accepts text behind the first value, so the text must fill one element of a list.
 
-    Repeated keys are valid JSON; single quotes and NaN are not.
+    The element after it is the text's own hash, which no text can hold. Repeated keys are valid JSON; single quotes
+    and NaN are not.
     """
-    parsed = F.from_json(F.concat(F.lit("["), col, F.lit(',"end"]')), "array<string>",
+    end = F.xxhash64(col).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit(',"'), end, F.lit('"]')), "array<string>",
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.coalesce((F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == "end"), F.lit(False))
+    return F.coalesce((F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == end), F.lit(False))
 
 
 def is_valid_json(col: Column) -> Column:

@@ -106,6 +106,11 @@ def accepted_invoices(invoices: DataFrame, extract: DataFrame, keep_order: bool
     return _accepted(tag_invoices(invoices, extract), "invoice_id", INVOICE_COLUMNS, keep_order)
 
 
+def accepted_invoice_copies(invoices: DataFrame, extract: DataFrame) -> DataFrame:
+    """All accepted deliveries of invoices with their ``arrival``."""
+    return tag_invoices(invoices, extract).where(F.col(RULE).isNull())
+
+
 def accepted_tickets(tickets: DataFrame, extract: DataFrame, keep_order: bool = False) -> DataFrame:
     return _accepted(tag_tickets(tickets, extract), "ticket_id", TICKET_COLUMNS, keep_order)
 

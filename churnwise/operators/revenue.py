@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions import calendar
+from churnwise.sources.inputs import ARRIVAL
 
 
 def mrr_by_plan_month(billing: DataFrame) -> DataFrame:
@@ -29,6 +30,23 @@ def payment_failure_summary(stg_invoices: DataFrame) -> DataFrame:
         F.count_if(F.col("paid_at").isNotNull()).alias("recovered_invoices"))
 
 
+def revenue_reconciliation(copies: DataFrame) -> DataFrame:
+    """Per month: paid revenue by the first and by the last delivered copy of each invoice.
+
+    The warehouse keeps the first copy, so what a later one settles is missing from its reports.
+    """
+    status = (F.when(F.col("paid_at").isNotNull(), "paid").when(F.col("failed_at").isNotNull(), "failed").otherwise("open"))
+    state = F.struct("issued_at", status.alias("status"), "amount_usd")
+    ends = copies.groupBy("invoice_id").agg(F.min_by(state, ARRIVAL).alias("recorded"), F.max_by(state, ARRIVAL).alias("latest"))
+    changed = (F.col("recorded.status") != F.col("latest.status")) | (F.col("recorded.amount_usd") != F.col("latest.amount_usd"))
+    paid = lambda copy: F.coalesce(F.sum(F.when(F.col(f"{copy}.status") == "paid", F.col(f"{copy}.amount_usd"))),
+                                   F.lit(0)).cast("decimal(20,2)")
+    return (ends.groupBy(calendar.month_start(F.to_date("recorded.issued_at")).alias("month_start"))
+            .agg(F.count("*").alias("invoices"), F.count_if(changed).alias("changed_invoices"),
+                 paid("recorded").alias("recorded_paid_usd"), paid("latest").alias("latest_paid_usd"))
+            .withColumn("missing_usd", (F.col("latest_paid_usd") - F.col("recorded_paid_usd")).cast("decimal(20,2)")))
+
+
 def feature_adoption_monthly(stg: DataFrame) -> DataFrame:
     """Distinct users and events per feature and month, from feature_used events."""
     used = stg.where((F.col("event_name") == F.lit("feature_used")) & F.col("feature").isNotNull())

@@ -8,13 +8,13 @@ sees each query whole and prunes columns and pushes filters into the scans.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.operators import (acceptance, kpis, marts, normalize, revenue, scoring,
+from churnwise.operators import (acceptance, history, kpis, marts, normalize, revenue, scoring,
                                  staging, star)
 from churnwise.plans.settings import RunSettings
 from churnwise.sources.inputs import SourceTables
@@ -36,6 +36,8 @@ class Layers:
     settings: RunSettings = RunSettings()
     #: Accepted events with their repeated copies; without it, ``raw_events`` serves.
     event_copies: DataFrame | None = None
+    #: Accepted subscription changes, for the reports that follow plans over time.
+    subscription_changes: DataFrame | None = None
 
     @classmethod
     def from_sources(cls, src: SourceTables, settings: RunSettings = RunSettings()) -> "Layers":
@@ -55,6 +57,11 @@ class Layers:
             event_copies=acceptance.accepted_event_copies(src.events(), extract),
         )
 
+    def with_changes(self, changes: DataFrame, extract: DataFrame) -> "Layers":
+        """These layers with the accepted ones of a feed of subscription changes."""
+        tagged = history.tag_changes(changes, extract, self.raw_plans)
+        return replace(self, subscription_changes=tagged.where(F.col(acceptance.RULE).isNull()))
+
     @classmethod
     def from_warehouse(cls, wh: Warehouse, settings: RunSettings = RunSettings()) -> "Layers":
         return cls(*(wh.read(t) for t in (
@@ -122,6 +129,10 @@ class Layers:
     def fact_churn(self) -> DataFrame:
         return star.fact_churn(self.stg_subscriptions)
 
+    @cached_property
+    def subscription_history(self) -> DataFrame:
+        return history.subscription_history(self.subscription_changes)
+
     # KPIs
     @cached_property
     def daily_active_users(self) -> DataFrame:
@@ -189,6 +200,15 @@ class Layers:
     def mrr_by_plan_month(self) -> DataFrame:
         return revenue.mrr_by_plan_month(self.fact_monthly_billing)
 
+    @cached_property
+    def mrr_movements_monthly(self) -> DataFrame:
+        return history.mrr_movements(self.subscription_history, self.raw_plans, self.settings.as_of)
+
+    @cached_property
+    def revenue_retention_monthly(self) -> DataFrame:
+        billed = history.billed_mrr(self.fact_monthly_billing, self.subscription_history, self.raw_plans)
+        return history.revenue_retention(billed.checkpoint(), self.raw_users)
+
     @cached_property
     def payment_failure_summary(self) -> DataFrame:
         return revenue.payment_failure_summary(self.stg_invoices)

@@ -9,18 +9,15 @@ can be rerun without loss or repeats.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import schemas
-from churnwise.operators import acceptance, incremental, normalize, quality
+from churnwise.operators import acceptance, history, incremental, normalize, quality
 from churnwise.plans.concurrency import run_all
 from churnwise.plans.settings import RunSettings
-from churnwise.sources.inputs import SourceTables
-from churnwise.sources.warehouse import Warehouse, conform
+from churnwise.sources.inputs import SUBSCRIPTION_CHANGE_COLUMNS, SourceTables
+from churnwise.sources.warehouse import Staged, Warehouse, conform
 
 ENTITY_TABLES = ("raw_users", "raw_plans", "raw_subscriptions", "raw_nps")
 LOG_TABLES = ("raw_events", "raw_invoices", "raw_tickets")
@@ -51,10 +48,11 @@ def _validated_entities(wh: Warehouse, extract: DataFrame, loaded_at):
     signup-date and churn checks before anything is written.
     """
     normalize.require_columns(extract)
-    typed = normalize.typed_extract(extract).checkpoint(eager=True)
+    everyone = normalize.typed_extract(extract).checkpoint(eager=True)
+    typed = without_erased(wh, everyone, F.col("customer_id"))
     tables = {
         "raw_users": normalize.raw_users(typed),
-        "raw_plans": normalize.raw_plans(typed),
+        "raw_plans": normalize.raw_plans(everyone),  # prices don't change when a customer is erased
         "raw_subscriptions": normalize.raw_subscriptions(typed),
         "raw_nps": normalize.raw_nps(typed),
         "raw_user_attributes": normalize.raw_user_attributes(typed, loaded_at),
@@ -78,12 +76,24 @@ def _validated_entities(wh: Warehouse, extract: DataFrame, loaded_at):
     return tables
 
 
+def without_erased(wh: Warehouse, rows: DataFrame, user_id) -> DataFrame:
+    """``rows`` without those of erased customers; see :mod:`churnwise.plans.erasure`."""
+    if not wh.exists("erased_customers"):
+        return rows
+    return rows.join(wh.read("erased_customers"), F.sha2(user_id, 256) == F.col("user_hash"), "left_anti")
+
+
+def _emptied(wh: Warehouse, pipeline: str | None) -> list[Staged]:
+    """Empty versions of the three raw logs and a run log without ``pipeline``, not yet published."""
+    staged = [wh.stage(t, wh.read(t).limit(0)) for t in LOG_TABLES]
+    if pipeline is not None:
+        staged.append(wh.stage("etl_run_log", wh.read("etl_run_log").where(F.col("pipeline") != F.lit(pipeline))))
+    return staged
+
+
 def reset_pipeline(wh: Warehouse, pipeline: str) -> DataFrame:
     """Empty the three raw logs and drop only ``pipeline``'s watermark; returns the run log."""
-    for table in LOG_TABLES:
-        wh.truncate(table)
-    kept = wh.read("etl_run_log").where(F.col("pipeline") != F.lit(pipeline))
-    wh.replace("etl_run_log", kept)
+    wh.publish(*_emptied(wh, pipeline))
     return wh.read("etl_run_log")
 
 
@@ -94,39 +104,21 @@ def load_customer_extract(wh: Warehouse, extract: DataFrame, loaded_at, force_re
     When users are already loaded and ``force_reload`` is false, the four
     entity tables stay as they are and report 0. A forced reload first empties
     the entities and the three logs and drops ``pipeline``'s watermark, so the
-    next ingestion refills the logs from its first-run window.
+    next ingestion refills the logs from its first-run window. All tables change
+    together, so a stopped load changes nothing.
     """
     tables = _validated_entities(wh, extract, loaded_at)
     spark = wh.spark
     loaded = wh.exists("raw_users") and not wh.read("raw_users").isEmpty()
-    counts = []
-    if force_reload:
-        for table in ENTITY_TABLES + ("raw_user_attributes",):
-            wh.truncate(table)
-        if pipeline is not None:
-            reset_pipeline(wh, pipeline)
-        else:
-            for table in LOG_TABLES:
-                wh.truncate(table)
-        loaded = False
-    writes = {"raw_user_attributes": lambda: wh.replace("raw_user_attributes", tables["raw_user_attributes"],
-                                                        sort_within=["user_id"])}
-    if not loaded:
-        writes.update({t: (lambda t=t: wh.replace(t, tables[t], sort_within=[_key_of(t)])) for t in ENTITY_TABLES})
-    # A stored raw_users says that the entities are loaded, so it comes last: a stopped load is done again.
-    users = writes.pop("raw_users", None)
-    written = run_all(writes)
-    if users:
-        written["raw_users"] = users()
-    for table in ENTITY_TABLES:
-        counts.append((table, written.get(table, 0)))
-    counts.append(("raw_user_attributes", written["raw_user_attributes"]))
-    return counts_frame(spark, counts)
+    chosen = ("raw_user_attributes",) if loaded and not force_reload else ENTITY_TABLES + ("raw_user_attributes",)
+    staged = run_all({t: (lambda t=t: wh.stage(t, tables[t], sort_within=[_key_of(t)])) for t in chosen})
+    wh.publish(*staged.values(), *(_emptied(wh, pipeline) if force_reload else []))
+    return counts_frame(spark, [(t, staged[t].rows if t in staged else 0) for t in ENTITY_TABLES + ("raw_user_attributes",)])
 
 
 def _key_of(table: str) -> str:
     return {"raw_users": "user_id", "raw_plans": "plan_id", "raw_subscriptions": "subscription_id",
-            "raw_nps": "nps_id"}[table]
+            "raw_nps": "nps_id", "raw_user_attributes": "user_id"}[table]
 
 
 def _feed_frames(src: SourceTables):
@@ -138,35 +130,42 @@ def rejects_table(table: str) -> str:
     return f"{table}_rejects"
 
 
-def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame, batch_id: str):
+def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame, batch_id: str, maintain=()):
     """Idempotent append of one feed batch: returns (inserted, rejected).
 
     Accepted rows are reduced to the first copy per key, rows whose key is
     already stored are skipped, and the rest is appended. Rejected rows are
     written unless the same row was rejected by the same rule before, and always
-    counted.
+    counted. ``maintain`` names tables that hold sums of the log and how to sum up
+    new rows for each. Log, sums and rejects become visible together, so a batch
+    stopped anywhere has changed nothing, and one done again changes nothing more.
     """
     key, columns, tag, _ = acceptance.FEEDS[table]
-    tagged = tag(batch, extract).checkpoint(eager=True)
+    owner = F.expr("substr(subscription_id, 5)") if table == "raw_invoices" else F.col("user_id")
+    tagged = tag(without_erased(wh, batch, owner), extract).checkpoint(eager=True)
     candidates = tagged.where(F.col(acceptance.RULE).isNull())
     accepted = acceptance.first_per_key(candidates, key)
-    fresh = incremental.new_keys_only(accepted.select(*columns), wh.read(table), key,
-                                      batch_keys=candidates).checkpoint(eager=True)
-    inserted = fresh.count()
-    if inserted or not wh.exists(table):
-        wh.append(table, fresh, counted=False)
+    fresh = wh.stage(table, incremental.new_keys_only(accepted.select(*columns), wh.read(table), key, batch_keys=candidates),
+                     append=True)
+    staged = [fresh] if fresh.rows or not wh.exists(table) else []
+    if fresh.rows:
+        staged += [wh.stage(sums, build(wh.read_staged(fresh)), append=True, counted=False) for sums, build in maintain]
     rejected_rows = tagged.where(F.col(acceptance.RULE).isNotNull())
     rejected = rejected_rows.count()
-    source = f"{table}:{batch_id}"
-    rejects = rejects_table(table)
     if rejected:
-        rows = rejected_rows.select(
-            F.lit(source).alias("source"), F.col(acceptance.RULE).alias("rule"),
-            F.col(key).alias("record_key"), F.to_json(F.struct(*columns)).alias("record"))
-        if wh.exists(rejects):
-            rows = rows.join(wh.read(rejects).select("rule", "record"), ["rule", "record"], "left_anti").select(*rows.columns)
-        wh.append(rejects, rows, counted=False)
-    return inserted, rejected
+        staged.append(stage_rejects(wh, rejects_table(table), f"{table}:{batch_id}", rejected_rows, key, columns))
+    if staged:
+        wh.publish(*staged)
+    return fresh.rows, rejected
+
+
+def stage_rejects(wh: Warehouse, table: str, source: str, rejected: DataFrame, key: str, columns) -> Staged:
+    """Rejected rows as text with the rule each broke, without those that ``table`` holds already."""
+    rows = rejected.select(F.lit(source).alias("source"), F.col(acceptance.RULE).alias("rule"),
+                           F.col(key).alias("record_key"), F.to_json(F.struct(*columns)).alias("record"))
+    if wh.exists(table):
+        rows = rows.join(wh.read(table).select("rule", "record"), ["rule", "record"], "left_anti").select(*rows.columns)
+    return wh.stage(table, rows, append=True, counted=False)
 
 
 def save_watermark(wh: Warehouse, updates: DataFrame) -> DataFrame:
@@ -184,16 +183,17 @@ def window_of(wh: Warehouse, pipeline: str, as_of, lookback_days: int):
 
 
 def ingest_feeds(wh: Warehouse, src: SourceTables, settings: RunSettings = RunSettings(),
-                 save_mark: bool = True) -> DataFrame:
+                 save_mark: bool = True, extract: DataFrame | None = None) -> DataFrame:
     """Append the feed rows of the days after the watermark, then advance it.
 
     Returns (table_name, inserted, rejected) per log. The watermark is saved
     last; a run stopped before that inserts nothing when repeated. With
     ``save_mark`` false the caller saves it (see :func:`advance_watermark`)
-    once its later steps have succeeded too.
+    once its later steps have succeeded too. ``extract`` stands in for the source
+    folder's when that isn't the one that was loaded.
     """
     start, end, days = window_of(wh, settings.pipeline, settings.as_of, settings.lookback_days)
-    extract = src.extract()
+    extract = src.extract() if extract is None else extract
     batch_id = f"{settings.pipeline}:{start}:{end}"
     def ingest(table, feed):
         if days <= 0:
@@ -236,6 +236,14 @@ def forced_reload(wh: Warehouse, src: SourceTables, settings: RunSettings = RunS
     return counts_frame(wh.spark, [(t, wh.row_count(t)) for t in tables])
 
 
-def new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-
+def write_subscription_history(wh: Warehouse, src: SourceTables) -> DataFrame:
+    """Replace the history of plans held from all subscription changes, and store the rejected changes."""
+    extract = src.extract()
+    plans = normalize.raw_plans(normalize.typed_extract(extract))
+    changes = without_erased(wh, src.subscription_changes(), F.expr("substr(subscription_id, 5)"))
+    tagged = history.tag_changes(changes, extract, plans).checkpoint()
+    accepted, rejected = (tagged.where(F.col(acceptance.RULE).isNull()), tagged.where(F.col(acceptance.RULE).isNotNull()))
+    wh.publish(wh.stage("subscription_history", history.subscription_history(accepted)),
+               stage_rejects(wh, "subscription_events_rejects", "subscription_events", rejected, "change_id",
+                             SUBSCRIPTION_CHANGE_COLUMNS))
+    return wh.read("subscription_history")

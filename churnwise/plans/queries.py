@@ -12,11 +12,13 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnwise.operators import (acceptance, churn_model, incremental, kpis, normalize,
-                                 quality, revenue, scoring)
+from churnwise.operators import (acceptance, backtest, churn_model, incremental, kpis, normalize,
+                                 quality, revenue, scoring, staging, star)
 from churnwise.plans.layers import Layers
 from churnwise.plans.settings import RunSettings
+from churnwise.session import checkpoint_dir
 from churnwise.sources.inputs import SourceTables
 
 DEFAULTS = RunSettings()
@@ -369,3 +371,42 @@ def raw_layer_row_counts(spark, source_dir):
         "raw_users": lay.raw_users, "raw_plans": lay.raw_plans, "raw_subscriptions": lay.raw_subscriptions,
         "raw_nps": lay.raw_nps, "raw_user_attributes": lay.raw_user_attributes, "raw_events": lay.raw_events,
         "raw_invoices": lay.raw_invoices, "raw_tickets": lay.raw_tickets})
+
+
+def _with_history(spark, source_dir) -> Layers:
+    checkpoint_dir(spark)
+    src = SourceTables(spark, source_dir)
+    return Layers.from_sources(src).with_changes(src.subscription_changes(), src.extract())
+
+
+def mrr_movements_monthly(spark, source_dir):
+    """Each month's opening and closing recurring revenue, and the new, reactivated, expanded, contracted and lost between."""
+    return _with_history(spark, source_dir).mrr_movements_monthly
+
+
+def revenue_retention_monthly(spark, source_dir):
+    """Net and gross revenue retention per signup cohort and month."""
+    return _with_history(spark, source_dir).revenue_retention_monthly
+
+
+def revenue_reconciliation_monthly(spark, source_dir):
+    """Paid revenue by the recorded and by the latest copy of each invoice, per month."""
+    src = SourceTables(spark, source_dir)
+    return revenue.revenue_reconciliation(acceptance.accepted_invoice_copies(src.invoices(), src.extract()))
+
+
+def churn_model_backtest(spark, source_dir, cutoff: dt.date = dt.date(2025, 11, 2), horizon: int = 90):
+    """Customers of a past date by tenths of churn risk as scored on that date, with who left in the ``horizon`` days after."""
+    checkpoint_dir(spark)
+    src = SourceTables(spark, source_dir)
+    extract = src.extract()
+    # Later rows are left out before copies are told apart, so they can't stand in for what was known.
+    until = F.lit(cutoff + dt.timedelta(days=1)).cast("timestamp_ntz")
+    lay = _with_history(spark, source_dir).with_changes(src.subscription_changes().where(F.col("changed_at") < until), extract)
+    events = acceptance.accepted_events(src.events().where(F.col("event_time") < until), extract)
+    invoices = acceptance.accepted_invoices(src.invoices().where(F.col("issued_at") < until), extract)
+    tickets = acceptance.accepted_tickets(src.tickets().where(F.col("created_at") < until), extract)
+    activity = star.fact_daily_activity(staging.stg_events(events)).checkpoint()
+    scored = backtest.score_past_customers(lay.user_profile, lay.stg_subscriptions, lay.subscription_history.checkpoint(),
+                                           activity, invoices.checkpoint(), tickets.checkpoint(), cutoff, horizon)
+    return backtest.risk_deciles(scored)

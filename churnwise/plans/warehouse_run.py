@@ -9,11 +9,10 @@ is the daily entry point.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.plans import loading, star_build
+from churnwise.plans import erasure, loading, star_build
 from churnwise.plans.settings import RunSettings
 from churnwise.session import checkpoint_dir, new_work_dir
 from churnwise.sources import export
@@ -58,9 +57,8 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str, out_dir: str,
     """Load, ingest, rebuild the star schema and marts, write the churn summary,
     export the marts and report every table's row count.
 
-    Each run exports to a folder of its own, ``out_dir/<as_of>-<unique>``, so the
-    job can run daily, and again, with the same ``out_dir``. ``extract_csv`` names
-    a headed CSV extract to load instead of the source folder's table.
+    Each run replaces the exports of the one before in ``out_dir``. ``extract_csv``
+    names a headed CSV extract to load instead of the source folder's table.
     ``force_reload`` first empties the raw tables and drops the job's watermark.
     The last two arguments export the user-day panel too.
 
@@ -75,12 +73,11 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str, out_dir: str,
         loading.seed_run_log(wh, src.run_log())
     extract = csv_scan(spark, extract_csv) if extract_csv else src.extract()
     loading.load_customer_extract(wh, extract, settings.loaded_at, force_reload, settings.pipeline)
-    loading.ingest_feeds(wh, src, settings, save_mark=False)
+    loading.ingest_feeds(wh, src, settings, save_mark=False, extract=extract)
     star_build.build_star_schema(wh, settings)
     star_build.build_bi_report(wh, settings)
     star_build.write_churn_summary(wh)
-    run_dir = f"{out_dir.rstrip('/')}/{settings.as_of.isoformat()}-{uuid.uuid4().hex[:8]}"
-    export_marts(wh, run_dir, include_user_daily, user_daily_limit)
+    export_marts(wh, out_dir, include_user_daily, user_daily_limit)
     loading.advance_watermark(wh, settings)
     tables = RAW_TABLES + tuple(star_build.STAR_KEYS) + tuple(star_build.MART_KEYS) + ("customer_churn_summary",)
     return loading.counts_frame(spark, [(t, wh.row_count(t)) for t in tables])
@@ -159,13 +156,13 @@ def _reported(spark: SparkSession, source_dir: str, purpose: str) -> Warehouse:
 def export_bi_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the three default BI marts as headed CSV folders."""
     wh = _reported(spark, source_dir, "export")
-    return export_marts(wh, wh.root.rstrip("/") + "/export")
+    return export_marts(wh, f"{wh.root}/export")
 
 
 def export_user_daily_limited_job(spark: SparkSession, source_dir: str, limit: int = 1000) -> DataFrame:
     """Export the marts plus a limited user-day panel as headed CSV folders."""
     wh = _reported(spark, source_dir, "export-panel")
-    return export_marts(wh, wh.root.rstrip("/") + "/export", include_user_daily=True, user_daily_limit=limit)
+    return export_marts(wh, f"{wh.root}/export", include_user_daily=True, user_daily_limit=limit)
 
 
 def run_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,3 +177,39 @@ def churn_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     loading.load_customer_extract(wh, SourceTables(spark, source_dir).extract(), DEFAULTS.loaded_at)
     star_build.write_churn_summary(wh)
     return wh.read("customer_churn_summary")
+
+
+def subscription_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the plans that each subscription held over time, and the rejected changes."""
+    return loading.write_subscription_history(fresh_warehouse(spark, "history"), SourceTables(spark, source_dir))
+
+
+def clean_old_versions(wh: Warehouse, tables=tuple(star_build.STAR_KEYS), keep: int = 2) -> DataFrame:
+    """Remove superseded versions of ``tables``, keeping the newest ``keep`` of each; current rows don't change.
+
+    Only versions that this process wrote are removed; ``versions_kept`` counts the ones that are left.
+    """
+    if keep < 1:
+        raise ValueError(f"keep must be 1 or more, not {keep}")
+    removed = {t: wh.remove_old_versions(t, keep) for t in tables}
+    return wh.spark.createDataFrame([(t, n, len(wh.versions(t)), wh.row_count(t)) for t, n in removed.items()],
+                                    "table_name string, versions_removed bigint, versions_kept bigint, row_count bigint")
+
+
+def clean_old_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star schema three times, then keep two versions of each of its tables."""
+    wh = loaded_with_history(spark, source_dir, "versions")
+    for _ in range(3):
+        star_build.build_star_schema(wh, DEFAULTS)
+    return clean_old_versions(wh)
+
+
+def erase_departed_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and export the warehouse, then erase the customers that left over a year ago."""
+    wh = _reported(spark, source_dir, "erasure")
+    star_build.write_churn_summary(wh)
+    out_dir = f"{wh.root}/export"
+    export_marts(wh, out_dir)
+    report = erasure.erase_departed_customers(wh, DEFAULTS)
+    export_marts(wh, out_dir)
+    return report

@@ -83,6 +83,9 @@ CUSTOMER_CHURN_SUMMARY = columns_schema(
     "user_id string, industry string, region string, signup_date date, sales_rep string, plan_name string, "
     "monthly_revenue decimal(10,2), status string, is_churned int, subscription_start date, "
     "subscription_end date, nps_score int")
+SUBSCRIPTION_HISTORY = columns_schema(
+    "subscription_id string, user_id string, plan_id string, valid_from date, valid_to date")
+ERASED_CUSTOMERS = columns_schema("user_hash string")
 TABLE_COUNTS = columns_schema("table_name string, row_count bigint")
 INGEST_COUNTS = columns_schema("table_name string, inserted bigint, rejected bigint")
 
@@ -114,4 +117,7 @@ WAREHOUSE_TABLES = {
     "bi_kpi_daily": KPI_DAILY,
     "bi_cohort_retention": COHORT_RETENTION,
     "customer_churn_summary": CUSTOMER_CHURN_SUMMARY,
+    "subscription_history": SUBSCRIPTION_HISTORY,
+    "subscription_events_rejects": REJECTS,
+    "erased_customers": ERASED_CUSTOMERS,
 }

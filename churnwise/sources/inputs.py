@@ -21,12 +21,14 @@ EXTRACT = "customer_extract"
 EVENTS = "product_events"
 INVOICES = "invoices"
 TICKETS = "tickets"
+SUBSCRIPTION_CHANGES = "subscription_events"
 RUN_LOG = "etl_run_log"
 
 EVENT_COLUMNS = ["event_id", "user_id", "event_time", "event_name", "properties_json"]
 INVOICE_COLUMNS = ["invoice_id", "subscription_id", "amount_usd", "issued_at",
                    "paid_at", "failed_at", "failure_reason"]
 TICKET_COLUMNS = ["ticket_id", "user_id", "created_at", "category", "resolved_at", "csat"]
+SUBSCRIPTION_CHANGE_COLUMNS = ["change_id", "subscription_id", "changed_at", "change_type", "plan_type"]
 RUN_LOG_COLUMNS = ["pipeline", "last_run_at"]
 
 
@@ -71,5 +73,8 @@ class SourceTables:
     def tickets(self) -> DataFrame:
         return read_feed(self.spark, self.folder, TICKETS, TICKET_COLUMNS)
 
+    def subscription_changes(self) -> DataFrame:
+        return read_table(self.spark, self.folder, SUBSCRIPTION_CHANGES).select(*SUBSCRIPTION_CHANGE_COLUMNS)
+
     def run_log(self) -> DataFrame:
         return read_table(self.spark, self.folder, RUN_LOG).select(*RUN_LOG_COLUMNS)

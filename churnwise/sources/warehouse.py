@@ -1,32 +1,28 @@
-"""A folder of Parquet tables with snapshot writes.
-
-Each table is a folder ``<root>/<table>`` of snapshots ``v00000001``,
-``v00000002``, ...; the newest snapshot with a ``_SUCCESS`` marker is the
-table's content. Replacing a table writes a new snapshot, appending adds files
-to the current one, and nothing is ever deleted, so a reader never sees a
-half-replaced table and a job that dies mid-write leaves the previous
-snapshot in place. One writer per table is assumed.
+"""A folder of Parquet tables whose current content one small file names.
+
+A table is a folder of versions, ``<root>/<table>/v00000001``, and a version a
+folder of parts. Replacing a table writes a new version, appending adds a part.
+Neither is visible by itself: the newest file of ``<root>/_current`` lists the parts
+of every table, and readers open nothing else. So tables published together change
+together, and what a stopped job left behind is never read. One writing process per
+warehouse is assumed; its threads take turns.
 """
 
 from __future__ import annotations
 
+import json
+import threading
+import uuid
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_SNAPSHOT_PREFIX = "v"
+from churnwise.sources import files
 
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _child(spark: SparkSession, parent: str, name: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent, name)
+_publishing: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -34,25 +30,14 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_counted(df: DataFrame, path: str, mode: str, partition_by=None, sort_within=None,
-                  fmt: str = "parquet", options=None) -> int:
-    """Write ``df`` and return the number of rows now under ``path``.
+@dataclass(frozen=True)
+class Staged:
+    """A part of a table that is written but not yet published. An appended part joins those that are current."""
 
-    The count reads the written files back: for Parquet that touches only the
-    footers. (An ``observe`` metric would avoid the read but leaves the session
-    unable to ship closures that capture it, which Spark ML does.)
-    """
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    writer = out.write.mode(mode).format(fmt)
-    for key, value in (options or {}).items():
-        writer = writer.option(key, value)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    reader = df.sparkSession.read.format(fmt)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return int(reader.load(path).count())
+    table: str
+    part: str
+    rows: int
+    appended: bool = False
 
 
 @dataclass
@@ -63,120 +48,107 @@ class Warehouse:
     root: str
     schemas: dict = field(default_factory=dict)
 
-    def _table_dir(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
-
-    def _snapshots(self, table: str):
-        fs, jpath = _hadoop_fs(self.spark, self._table_dir(table))
-        if not fs.exists(jpath):
-            return []
-        names = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_SNAPSHOT_PREFIX) and name[1:].isdigit():
-                if fs.exists(_child(self.spark, status.getPath().toString(), "_SUCCESS")):
-                    names.append(name)
-        return sorted(names)
-
-    def current_path(self, table: str):
-        snaps = self._snapshots(table)
-        return f"{self._table_dir(table)}/{snaps[-1]}" if snaps else None
-
-    def _next_path(self, table: str) -> str:
-        fs, jpath = _hadoop_fs(self.spark, self._table_dir(table))
-        highest = 0
-        if fs.exists(jpath):
-            for status in fs.listStatus(jpath):
-                name = status.getPath().getName()
-                if name.startswith(_SNAPSHOT_PREFIX) and name[1:].isdigit():
-                    highest = max(highest, int(name[1:]))
-        return f"{self._table_dir(table)}/{_SNAPSHOT_PREFIX}{highest + 1:08d}"
+    def __post_init__(self):
+        self.root = self.root.rstrip("/")
+
+    def _current(self) -> tuple[int, dict[str, list[str]]]:
+        """Number and content of the newest list of parts."""
+        numbers = [int(n[:-5]) for n in files.names(self.spark, f"{self.root}/_current") if n.endswith(".json")]
+        if not numbers:
+            return 0, {}
+        return max(numbers), json.loads(files.read_text(self.spark, f"{self.root}/_current/{max(numbers):08d}.json"))
+
+    def parts(self, table: str) -> list[str]:
+        """Paths of the table's current parts; none if it was never written."""
+        return [f"{self.root}/{table}/{part}" for part in self._current()[1].get(table, [])]
+
+    def current_path(self, table: str) -> str | None:
+        """Folder of the table's current version."""
+        parts = self.parts(table)
+        return parts[0].rsplit("/", 1)[0] if parts else None
+
+    def versions(self, table: str) -> list[str]:
+        """The table's version folders that exist, oldest first, published or not."""
+        return sorted(n for n in files.names(self.spark, f"{self.root}/{table}") if n[0] == "v" and n[1:].isdigit())
 
     def exists(self, table: str) -> bool:
-        return self.current_path(table) is not None
+        return bool(self.parts(table))
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """The table's current content; an empty frame of ``schema`` if never written."""
         schema = schema or self.schemas.get(table)
-        path = self.current_path(table)
-        if path is None:
+        parts = self.parts(table)
+        if not parts:
             if schema is None:
-                raise FileNotFoundError(f"table {table} has no snapshot under {self.root}")
+                raise FileNotFoundError(f"table {table} has no version under {self.root}")
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(path)
+        df = self.spark.read.parquet(*parts)
         return conform(df, schema) if schema is not None else df
 
-    def replace(self, table: str, df: DataFrame, partition_by=None, sort_within=None) -> int:
-        """Publish ``df`` as the table's new content and return its row count."""
-        schema = self.schemas.get(table)
-        if schema is not None:
-            df = conform(df, schema)
-        return write_counted(df, self._next_path(table), "errorifexists",
-                             partition_by=partition_by, sort_within=sort_within)
+    def stage(self, table: str, df: DataFrame, append: bool = False, sort_within=None, counted: bool = True) -> Staged:
+        """Write ``df`` as a new version of the table, or as another part of the current one, that nobody sees yet.
 
-    def append(self, table: str, df: DataFrame, partition_by=None, counted: bool = True):
-        """Add ``df``'s rows to the current snapshot; returns how many were added
-        (``None`` when ``counted`` is false and the caller knows the count)."""
+        Rows are counted from the written footers; ``observe`` would leave a session that Spark ML can't ship.
+        """
         schema = self.schemas.get(table)
         if schema is not None:
             df = conform(df, schema)
-        path = self.current_path(table)
-        if path is None:
-            path, mode, before = self._next_path(table), "errorifexists", 0
+        current = self.current_path(table) if append else None
+        if current:
+            version = current.rsplit("/", 1)[1]
         else:
-            mode = "append"
-            before = self.spark.read.parquet(path).count() if counted else 0
-        if not counted:
-            writer = df.write.mode(mode).format("parquet")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.save(path)
-            return None
-        return write_counted(df, path, mode, partition_by=partition_by) - before
-
-    def truncate(self, table: str, schema: StructType | None = None) -> None:
-        """Publish an empty snapshot."""
-        schema = schema or self.schemas.get(table)
-        if schema is None:
-            schema = self.read(table).schema
-        self.replace(table, self.spark.createDataFrame([], schema))
-
-    def row_count(self, table: str) -> int:
-        path = self.current_path(table)
-        return 0 if path is None else self.spark.read.parquet(path).count()
-
-
-@dataclass(frozen=True)
-class Staged:
-    """A table written but not yet published."""
-
-    table: str
-    path: str
-    rows: int
-
+            version = f"v{max([int(v[1:]) for v in self.versions(table)], default=0) + 1:08d}"
+            files.note_made(f"{self.root}/{table}/{version}")
+        part = f"{version}/{uuid.uuid4().hex[:12]}"
+        out = df.sortWithinPartitions(*sort_within) if sort_within else df
+        out.write.parquet(f"{self.root}/{table}/{part}")
+        rows = self.spark.read.parquet(f"{self.root}/{table}/{part}").count() if counted else -1
+        return Staged(table, part, rows, bool(current))
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        df = self.spark.read.parquet(f"{self.root}/{staged.table}/{staged.part}")
+        schema = self.schemas.get(staged.table)
+        return conform(df, schema) if schema is not None else df
 
-def stage(wh: Warehouse, table: str, df: DataFrame, run_id: str, partition_by=None,
-          sort_within=None) -> Staged:
-    """Write ``df`` under the warehouse's staging folder; readers do not see it yet."""
-    schema = wh.schemas.get(table)
-    if schema is not None:
-        df = conform(df, schema)
-    path = f"{wh.root.rstrip('/')}/_staging/{run_id}/{table}"
-    rows = write_counted(df, path, "errorifexists", partition_by=partition_by, sort_within=sort_within)
-    return Staged(table, path, rows)
+    def publish(self, *staged: Staged) -> None:
+        """Make all of ``staged`` visible at once: a new list is written aside and renamed into place."""
+        with _publishing[self.root]:
+            number, tables = self._current()
+            for s in staged:
+                tables[s.table] = (tables.get(s.table, []) if s.appended else []) + [s.part]
+            files.write_text(self.spark, f"{self.root}/_current/{number + 1:08d}.json", json.dumps(tables, sort_keys=True))
 
+    def replace(self, table: str, df: DataFrame, sort_within=None) -> int:
+        """Publish ``df`` as the table's new content and return its row count."""
+        staged = self.stage(table, df, sort_within=sort_within)
+        self.publish(staged)
+        return staged.rows
 
-def read_staged(wh: Warehouse, staged: Staged) -> DataFrame:
-    df = wh.spark.read.parquet(staged.path)
-    schema = wh.schemas.get(staged.table)
-    return conform(df, schema) if schema is not None else df
+    def append(self, table: str, df: DataFrame) -> int:
+        """Add ``df``'s rows to the table; returns how many there are."""
+        staged = self.stage(table, df, append=True)
+        self.publish(staged)
+        return staged.rows
 
+    def truncate(self, *tables: str) -> None:
+        """Publish an empty version of each table."""
+        self.publish(*[self.stage(t, self.read(t).limit(0)) for t in tables])
 
-def publish(wh: Warehouse, staged: Staged) -> None:
-    """Make a staged table the table's current snapshot (one rename)."""
-    fs, table_dir = _hadoop_fs(wh.spark, wh._table_dir(staged.table))
-    fs.mkdirs(table_dir)
-    target = wh.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(wh._next_path(staged.table))
-    source = wh.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged.path)
-    if not fs.rename(source, target):
-        raise OSError(f"could not publish {staged.path} as {target.toString()}")
+    def row_count(self, table: str) -> int:
+        parts = self.parts(table)
+        return self.spark.read.parquet(*parts).count() if parts else 0
+
+    def remove_old_versions(self, table: str, keep: int = 2) -> int:
+        """Delete all but the table's newest ``keep`` versions, the current one included; returns how many.
+
+        Only folders written by this process are deleted. Older ones stay, for whoever manages the storage:
+        :meth:`versions` names them.
+        """
+        if keep < 1:
+            raise ValueError(f"keep must be 1 or more, not {keep}")
+        current = self.current_path(table)
+        if current is None:
+            return 0
+        known = [v for v in self.versions(table) if v <= current.rsplit("/", 1)[1]]  # a later one may be in the making
+        paths = [f"{self.root}/{table}/{v}" for v in known[:-keep]]
+        return sum(files.remove_made(self.spark, path) for path in paths)

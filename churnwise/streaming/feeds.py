@@ -6,12 +6,12 @@ Each micro-batch goes through ``foreachBatch``:
 1. rows are tagged accepted or rejected, accepted rows reduced to the first
    copy per key in arrival order (file time, file, row index), and keys already in the
    raw log are skipped, so replays and late files insert nothing twice;
-2. the new rows are checkpointed, and each aggregate they feed gets a delta
-   row set written under that micro-batch's id, skipped if already written;
-3. the new rows are appended to the raw log, rejects written once per batch.
+2. the new rows, a delta of each aggregate that they feed, and the rejects are
+   written aside;
+3. all of them become visible at once.
 
-A batch that is replayed after a failure therefore changes nothing it had
-already written, and because no event-time watermark is used, no row is
+A batch stopped anywhere has changed nothing, and one that is replayed finds its
+keys stored and adds nothing. No event-time watermark is used, so no row is
 ever dropped for lateness. Aggregates are read back as the sum of their deltas.
 """
 
@@ -22,16 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnwise import schemas
-from churnwise.operators import acceptance, incremental, kpis, staging, star
+from churnwise.operators import kpis, staging, star
+from churnwise.plans.loading import append_new
+from churnwise.sources.files import file_system
 from churnwise.sources.inputs import ARRIVAL, table_path
-from churnwise.sources.warehouse import Warehouse, _hadoop_fs
+from churnwise.sources.warehouse import Warehouse
 
 DELTA_SCHEMAS = {
     "activity_deltas": schemas.columns_schema(
-        "batch_id bigint, activity_date date, user_id string, event_count bigint, feature_used_count bigint"),
-    "ticket_deltas": schemas.columns_schema("batch_id bigint, date_day date, tickets_created bigint"),
+        "activity_date date, user_id string, event_count bigint, feature_used_count bigint"),
+    "ticket_deltas": schemas.columns_schema("date_day date, tickets_created bigint"),
     "billing_deltas": schemas.columns_schema(
-        "batch_id bigint, date_day date, invoices_failed bigint, paid_revenue_usd decimal(20,2)"),
+        "date_day date, invoices_failed bigint, paid_revenue_usd decimal(20,2)"),
 }
 
 FEED_SCHEMAS = {"raw_events": schemas.RAW_EVENTS, "raw_invoices": schemas.RAW_INVOICES,
@@ -46,7 +48,7 @@ def read_feed_stream(spark: SparkSession, folder: str, name: str, schema: Struct
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` in ``folder`` (a folder of files, or one file)."""
     path = table_path(folder, name)
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = file_system(spark, path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -58,12 +60,6 @@ def read_feed_stream(spark: SparkSession, folder: str, name: str, schema: Struct
         F.col("_metadata.file_modification_time").alias("arrived"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos")))
 
 
-def _delta_written(wh: Warehouse, table: str, batch_id: int) -> bool:
-    if not wh.exists(table):
-        return False
-    return wh.read(table).where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
-
-
 def _activity_delta(fresh: DataFrame) -> DataFrame:
     return star.fact_daily_activity(staging.stg_events(fresh)).select(
         "activity_date", "user_id", "event_count", "feature_used_count")
@@ -75,7 +71,6 @@ def _ticket_delta(fresh: DataFrame) -> DataFrame:
 
 
 def _billing_delta(fresh: DataFrame) -> DataFrame:
-
     return kpis.daily_billing(staging.stg_invoices(fresh))
 
 
@@ -84,35 +79,13 @@ DELTAS = {"raw_events": [("activity_deltas", _activity_delta)],
           "raw_invoices": [("billing_deltas", _billing_delta)]}
 
 
-def process_batch(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame, batch_id: int,
-                  maintain=()) -> None:
-    """Apply one micro-batch of feed ``table`` to the raw log and to the ``maintain`` deltas."""
-    key, columns, tag, _ = acceptance.FEEDS[table]
-    tagged = tag(batch, extract).checkpoint(eager=True)
-    candidates = tagged.where(F.col(acceptance.RULE).isNull())
-    accepted = acceptance.first_per_key(candidates, key)
-    fresh = incremental.new_keys_only(accepted.select(*columns), wh.read(table), key,
-                                      batch_keys=candidates).checkpoint(eager=True)
-    for delta_table, build in maintain:
-        if not _delta_written(wh, delta_table, batch_id):
-            wh.append(delta_table, build(fresh).withColumn("batch_id", F.lit(batch_id).cast("long")))
-    wh.append(table, fresh)
-    source = f"{table}:stream:{batch_id}"
-    rejects = f"{table}_rejects"
-    if not wh.exists(rejects) or wh.read(rejects).where(F.col("source") == F.lit(source)).limit(1).count() == 0:
-        rejected = tagged.where(F.col(acceptance.RULE).isNotNull())
-        wh.append(rejects, rejected.select(
-            F.lit(source).alias("source"), F.col(acceptance.RULE).alias("rule"),
-            F.col(key).alias("record_key"), F.to_json(F.struct(*columns)).alias("record")))
-
-
 def run_feed_stream(spark: SparkSession, wh: Warehouse, source_dir: str, feed_name: str, table: str,
                     extract: DataFrame, checkpoint: str, maintain=(), max_files_per_trigger=None) -> None:
     """Process every file that has arrived (``availableNow``) and stop; rerun to resume."""
     stream = read_feed_stream(spark, source_dir, feed_name, FEED_SCHEMAS[table], max_files_per_trigger)
 
     def apply(batch_df, batch_id):
-        process_batch(wh, table, batch_df, extract, int(batch_id), maintain)
+        append_new(wh, table, batch_df, extract, f"stream:{batch_id}", maintain)
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

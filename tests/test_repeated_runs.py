@@ -11,36 +11,44 @@ from churnwise.functions import json as json_text
 from churnwise.operators import incremental, quality
 from churnwise.plans import loading, warehouse_run
 from churnwise.plans.settings import RunSettings
-from churnwise.sources import export
+from churnwise.sources import export, files
 from churnwise.sources.inputs import SourceTables
 from churnwise.sources.warehouse import Warehouse
 from tests.sources import write_example
 
 
-def test_daily_runs_share_their_folders(spark):
+def test_daily_runs_share_their_folders(spark, monkeypatch):
     source = write_example(spark, run_log=[("generate", dt.datetime(2024, 1, 30, 6))])
     root = tempfile.mkdtemp(prefix="churnwise-daily-")
     for day in (dt.date(2024, 2, 3), dt.date(2024, 2, 4)):
         run_at = dt.datetime.combine(day, dt.time(23))
         warehouse_run.run_warehouse(spark, source, root, root + "/export", RunSettings(as_of=day, run_at=run_at))
         assert loading.open_warehouse(spark, root).read("etl_run_log").first()["last_run_at"] == run_at
-    assert sorted(name[:10] for name in os.listdir(root + "/export")) == ["2024-02-03", "2024-02-04"]
+    folders = ["bi_report_cohort_retention", "bi_report_kpi_daily", "bi_report_subscription_monthly"]
+    assert sorted(os.listdir(root + "/export")) == folders
+    # An export that another process made is kept aside.
+    monkeypatch.setattr(files, "_made", set())
+    warehouse_run.export_marts(loading.open_warehouse(spark, root), root + "/export")
+    assert sorted(os.listdir(root + "/export")) == [*folders, "replaced"]
+    (replaced,) = os.listdir(root + "/export/replaced")
+    assert sorted(os.listdir(f"{root}/export/replaced/{replaced}")) == folders
 
 
 @pytest.mark.parametrize("broken", ["raw_users", "raw_subscriptions"])
 def test_stopped_load_is_completed(spark, monkeypatch, broken):
     src = SourceTables(spark, write_example(spark))
     wh = loading.open_warehouse(spark, tempfile.mkdtemp(prefix="churnwise-stop-"))
-    write = Warehouse.replace
+    write = Warehouse.stage
 
     def stops(self, table, *args, **kwargs):
         if table == broken:
             raise RuntimeError("stopped")
         return write(self, table, *args, **kwargs)
 
-    monkeypatch.setattr(Warehouse, "replace", stops)
+    monkeypatch.setattr(Warehouse, "stage", stops)
     with pytest.raises(RuntimeError):
         loading.load_customer_extract(wh, src.extract(), dt.datetime(2024, 2, 3))
+    assert not wh.exists("raw_plans")
     monkeypatch.undo()
     loading.load_customer_extract(wh, src.extract(), dt.datetime(2024, 2, 3))
     assert all(wh.row_count(t) for t in ("raw_users", "raw_plans", "raw_subscriptions", "raw_nps"))
@@ -55,9 +63,10 @@ def test_csv_keeps_white_space_and_counts_rows(spark, tmp_path):
 
 def test_text_behind_json_is_not_json(spark):
     # Deliberately damaged JSON texts, made up for this test.
-    texts = ['{"a":1}', '{"a":1} trailing', '{"a":1},2', '{"a":', "", "[1,2]", None, '{"a":1,"a":2}', "{'a':1}", "NaN", '"x"']
+    texts = ['{"a":1}', '{"a":1} trailing', '{"a":1},2', '{"a":', "", "[1,2]", None, '{"a":1,"a":2}', "{'a':1}", "NaN", '"x"',
+             '"a","end"],["x"']
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json_text.is_valid_json(F.col("t")).alias("ok"))
-    assert {r.t: r.ok for r in df.collect()} == dict(zip(texts, [True, False, False, False, False, True, None, True, False, False, True]))
+    assert {r.t: r.ok for r in df.collect()} == dict(zip(texts, [True, False, False, False, False, True, None, True, False, False, True, False]))
 
 
 def test_versions_tell_null_columns_apart(spark):

@@ -4,8 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from churnwise.streaming import feeds, jobs
 from churnwise.schemas import RAW_EVENTS, RAW_TICKETS
+from churnwise.sources import files
+from churnwise.sources.warehouse import Warehouse
 from tests.sources import write_example
 
 
@@ -59,3 +63,32 @@ def test_older_file_wins_whatever_its_name(spark):
     oldest = next(rows[0]["category"] for f in reversed(files) if (rows := spark.read.parquet(f).collect()))
     log = jobs.stream_ingest(spark, folder, "raw_tickets", tempfile.mkdtemp(prefix="churnwise-stream-"))
     assert [r["category"] for r in log.collect()] == [oldest]
+
+
+@pytest.mark.parametrize("where", ["activity_deltas", "raw_events_rejects", "publish"])
+def test_batch_stopped_anywhere_counts_once(spark, monkeypatch, where):
+    folder = write_example(spark)
+    add_file(spark, folder, "ghost", [("e99", "Z", dt.datetime(2024, 2, 1), "login", "{}")])
+    root = tempfile.mkdtemp(prefix="churnwise-stream-")
+    stage, move = Warehouse.stage, files.move
+
+    def stops(self, table, *args, **kwargs):
+        staged = stage(self, table, *args, **kwargs)
+        if table == where:
+            raise InterruptedError
+        return staged
+
+    def stops_moving(*args):
+        if where == "publish":
+            raise InterruptedError
+        move(*args)
+
+    monkeypatch.setattr(Warehouse, "stage", stops)
+    monkeypatch.setattr(files, "move", stops_moving)
+    with pytest.raises(Exception):
+        jobs.maintain_daily_activity(spark, folder, root)
+    monkeypatch.undo()
+    fact = jobs.maintain_daily_activity(spark, folder, root)
+    assert sum(r["event_count"] for r in fact.collect()) == 7
+    wh = feeds.stream_warehouse(spark, root)
+    assert wh.row_count("raw_events") == 7 and wh.row_count("raw_events_rejects") == 1
