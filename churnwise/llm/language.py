@@ -18,8 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-LONGEST_PIECE = 8
-LONGEST_WORD = 24
+from churnwise.llm.slices import by_text_size
+
+#: Words of the sample that the pieces are fitted to are cut here; words of the texts to score never are.
+LONGEST_FITTED_WORD = 24
+SLICE_BYTES = 2 << 20
+#: Sums over segmentations are brought back to 1 after so many letters, before they get too small for a double.
+RESCALED = 16
 NOT_LETTERS = r"[^\p{L}]+"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -30,7 +35,7 @@ def read_pieces(path: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path)
     found = (model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size()))
-    return sorted({p for p in found if p.isalpha() and len(p) <= LONGEST_PIECE})
+    return sorted({p for p in found if p.isalpha()})
 
 
 class Segmenter:
@@ -41,6 +46,7 @@ class Segmenter:
         self.order = np.argsort(hashes)
         self.sorted = hashes[self.order]
         self.size = len(pieces)
+        self.longest = max(map(len, pieces), default=1)
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -56,7 +62,7 @@ class Segmenter:
         character outside the vocabulary gets the number ``size + 1``.
         """
         found, h = [], np.zeros(words.shape, np.uint64)
-        for n in range(1, min(LONGEST_PIECE, words.shape[1]) + 1):
+        for n in range(1, min(self.longest, words.shape[1]) + 1):
             last = words[:, n - 1:]
             h = h[:, :last.shape[1]] * BASE + last
             at = np.minimum(np.searchsorted(self.sorted, h), self.size - 1)
@@ -67,7 +73,7 @@ class Segmenter:
 
 
 def word_matrix(words: list[str]) -> np.ndarray:
-    """Code points of words of at most :data:`LONGEST_WORD` letters, padded with 0."""
+    """Code points of words, padded with 0."""
     longest = max(1, max(map(len, words), default=1))
     return np.array(words, dtype=f"<U{longest}").view(np.uint32).reshape(len(words), longest).astype(np.uint64)
 
@@ -83,6 +89,21 @@ def forward(found: list[np.ndarray], table: np.ndarray) -> np.ndarray:
     return sums
 
 
+def log_probabilities(found: list[np.ndarray], table: np.ndarray) -> np.ndarray:
+    """Log of the sum over all segmentations of words of one length, of any length: words x languages."""
+    rows, length = found[0].shape
+    sums = [np.ones((rows, table.shape[1]))]  # of the beginnings that the next piece can follow, the latest last
+    scale = np.zeros((rows, table.shape[1]))
+    for end in range(1, length + 1):
+        sums.append(sum(sums[-n] * table[found[n - 1][:, end - n]] for n in range(1, min(end, len(found)) + 1)))
+        sums = sums[-len(found):]
+        if end % RESCALED == 0:
+            most = np.max(sums, axis=0)
+            sums = [s / most for s in sums]
+            scale += np.log(most)
+    return np.log(sums[-1]) + scale
+
+
 def fit_pieces(segmenter: Segmenter, words: list[str], counts: np.ndarray, rounds: int = 4) -> np.ndarray:
     """Piece probabilities of one language from its words and their counts."""
     matrix = word_matrix(words)
@@ -110,8 +131,8 @@ def fit_pieces(segmenter: Segmenter, words: list[str], counts: np.ndarray, round
 
 
 def letter_words(text: Column) -> Column:
-    """Lower-case runs of letters, long ones cut at :data:`LONGEST_WORD`."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{1,%d}" % LONGEST_WORD), 0)
+    """Lower-case runs of letters, long ones cut at :data:`LONGEST_FITTED_WORD`."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{1,%d}" % LONGEST_FITTED_WORD), 0)
 
 
 class LanguageModel:
@@ -144,9 +165,9 @@ class LanguageModel:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         for n in np.unique(lengths[lengths > 0]):  # words of one length need no padding
             at = np.flatnonzero(lengths == n)
-            for part in np.array_split(at, len(at) // 20_000 + 1):
-                found = segmenter.pieces_at(word_matrix([words[k] for k in part]))
-                out[part] = np.log(forward(found, self.table)[:, n])
+            for part in np.array_split(at, len(at) * n // 100_000 + 1):
+                if len(part):
+                    out[part] = log_probabilities(segmenter.pieces_at(word_matrix([words[k] for k in part])), self.table)
         return out
 
 
@@ -155,9 +176,7 @@ def _score_batch(model: LanguageModel, segmenter: Segmenter, texts: pa.Array) ->
     words = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), NOT_LETTERS)
     flat = words.flatten().dictionary_encode()
     distinct = flat.dictionary.to_pylist()
-    parts = [(k, w[at:at + LONGEST_WORD]) for k, w in enumerate(distinct) for at in range(0, max(len(w), 1), LONGEST_WORD)]
-    scores = np.zeros((len(distinct) + 1, len(model.languages)))
-    np.add.at(scores, [k for k, _ in parts], model.score_words(segmenter, [w for _, w in parts]))
+    scores = model.score_words(segmenter, distinct)
     numbers = flat.indices.to_numpy()
     letters = np.fromiter(map(len, distinct), np.int64, len(distinct))
     ends = np.cumsum(pc.list_value_length(words).to_numpy())
@@ -174,9 +193,12 @@ def _score_batch(model: LanguageModel, segmenter: Segmenter, texts: pa.Array) ->
     return names, best
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",),
+                       names: Sequence[str] = ("lang_pred", "score")) -> DataFrame:
     """The columns ``keep``, ``lang_pred`` and ``score`` (the language's probability, 0 to 1) for each row of ``docs``.
 
+    ``names`` gives the two other names, for tables that have such columns.
+
     ``docs`` needs ``text`` and the columns ``keep``; others are ignored. Texts that
     are null or have no letter, and all texts if the model knows no language, are
     ``und`` with score 0. Of languages that fit equally, the first by name wins.
@@ -186,14 +208,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         segmenter = Segmenter(model.pieces)
-        for batch in batches:
+        for batch in by_text_size(batches, "text", SLICE_BYTES):
             if model.languages:
-                names, best = _score_batch(model, segmenter, batch.column(batch.num_columns - 1))
+                found, best = _score_batch(model, segmenter, batch.column("text"))
             else:
-                names, best = ["und"] * len(batch), np.zeros(len(batch))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(best)],
-                                             [*keep, "lang_pred", "score"])
+                found, best = ["und"] * len(batch), np.zeros(len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(found, pa.string()), pa.array(best)],
+                                             [*keep, *names])
 
-    chosen = docs.select(*keep, F.col("text").alias("_scored"))
-    schema = StructType([*chosen.schema.fields[:-1], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    chosen = docs.select(*keep, *([] if "text" in keep else ["text"]))
+    schema = StructType([*chosen.schema.fields[:len(keep)], StructField(names[0], StringType()), StructField(names[1], DoubleType())])
     return chosen.mapInArrow(score, schema)

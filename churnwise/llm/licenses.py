@@ -87,13 +87,14 @@ def find_spans(docs: DataFrame, templates: DataFrame, shift: int = 3, least_shar
     hits = grams.join(known, "gram").where("template is null or gram <> 0").withColumn("at", at)
     diagonals = (hits.groupBy("doc_id", "n_words", "template", "label", "exact", "grams",
                               (F.col("at") - F.col("place")).alias("diagonal"))
-                 .agg(F.countDistinct("place").alias("votes"), F.min("at").alias("first_word")))
+                 .agg(F.collect_set("place").alias("places"), F.min("at").alias("first_word")))
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > shift)
     spans = (diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
              .groupBy("doc_id", "n_words", "template", "label", "exact", "grams", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("first_word").alias("first_word")))
+             # Verified on the merged span: a phrase that is repeated there is still one place of the template.
+             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("votes"), F.min("first_word").alias("first_word")))
     share = F.least(F.lit(1.0), F.col("votes") / F.col("grams"))
     enough = F.when(F.col("exact"), F.col("votes") == F.col("grams")).otherwise(share >= least_share)
     return (spans.where(F.col("template").isNull() | ((F.col("grams") > 0) & enough))

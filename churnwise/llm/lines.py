@@ -93,8 +93,9 @@ def word_hashes(line: Column) -> Column:
 
 
 def letters(hashes: Column) -> Column:
-    """One character for each word, so that edit distance counts words and long lines stay cheap."""
-    return F.array_join(F.transform(hashes, lambda h: F.char(F.pmod(h, F.lit(256)))), "")
+    """One of 53,248 characters for each word, so that edit distance counts words and long lines stay cheap."""
+    codes = F.transform(hashes, lambda h: F.lpad(F.hex(F.pmod(h, F.lit(0xD000)) + 0x800), 4, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def run_keys(hashes: Column) -> Column:

@@ -20,10 +20,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.slices import by_text_size
+from churnwise.operators.ranking import with_place
 from churnwise.session import checkpoint_dir
 
 BUCKETS = 10_000
@@ -141,17 +142,6 @@ def weigh(docs: DataFrame, gains: list[int], longest: int = 1) -> DataFrame:
         weigh_texts, "doc_id bigint, n_words bigint, n_features bigint, weight bigint")
 
 
-def _with_place(rows: DataFrame, *order) -> DataFrame:
-    """Add ``place``, counting from 1 in the given order, without a task that sees all rows."""
-    placed = rows.orderBy(*order).withColumn("at", F.monotonically_increasing_id()).checkpoint()
-    part, within = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
-    sizes = placed.groupBy(part.alias("part")).count()
-    before = sizes.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
-    # One row per partition of the sorted table.
-    return (placed.withColumn("part", part).join(F.broadcast(before), "part")
-            .withColumn("place", F.col("before") + within + 1).drop("part", "before", "at"))
-
-
 def resample(docs: DataFrame, target: DataFrame, percent: int = 10, longest: int = 1, buckets: int = BUCKETS,
              least_words: int = 20, seed: int = 2024) -> DataFrame:
     """Draw ``percent`` of the documents so that their features are distributed like those of ``target``.
@@ -173,5 +163,5 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, longest: int
               .withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance))))
               .withColumn("open", (F.col("n_words") >= least_words) & F.col("doc_id").isNotNull()).checkpoint())
     n_drawn = percent * scored.where("open").count() // 100
-    placed = _with_place(scored, F.desc("open"), F.desc("score"), "doc_id")
+    placed = with_place(scored, F.desc("open"), F.desc("score"), "doc_id")
     return placed.select("doc_id", "n_features", "weight", "score", F.when(F.col("place") <= n_drawn, F.col("place")).alias("rank"))

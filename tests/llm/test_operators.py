@@ -135,6 +135,25 @@ def test_forward_sums_all_segmentations():
         assert language.forward(found, table)[0, -1, 0] == pytest.approx(brute(word))
 
 
+def test_long_words_are_summed_whole():
+    pieces = ["a", "ab", "b", "ba", "aba", "abababababababab"]
+    table = np.array([[0.3, 0.2, 0.2, 0.15, 0.1, 0.05, 0, 0], [0.1, 0.1, 0.2, 0.3, 0.2, 0.1, 0, 0]]).T.copy()
+    segmenter = language.Segmenter(pieces)
+    for length in (1, 16, 17, 40, 150):
+        found = segmenter.pieces_at(language.word_matrix([("ab" * length)[:length]]))
+        want = np.log(language.forward(found, table)[:, -1])
+        assert language.log_probabilities(found, table) == pytest.approx(want)
+    found = segmenter.pieces_at(language.word_matrix(["ab" * 20_000]))
+    assert np.isfinite(language.log_probabilities(found, table)).all()
+
+
+def test_languages_keep_columns_of_any_name(spark):
+    model = language.LanguageModel(["a"], ["xx"], np.array([[1.0], [0.0], [0.001]]))
+    docs = spark.createDataFrame([(1, "a", "mine")], "doc_id long, text string, score string")
+    found = language.identify_languages(docs, model, docs.columns, ("_language", "_certainty")).first()
+    assert tuple(found) == (1, "a", "mine", "xx", 1.0)
+
+
 def test_repeated_lines_leave_one_occurrence(docs):
     left = {r.doc_id: r for r in lines.drop_repeated_lines(docs).collect()}
     seen = set()
@@ -189,6 +208,12 @@ def test_lines_with_a_fifth_of_the_words_changed_are_linked(spark):
     assert found <= set(range(1, 600, 2)) and len(found) >= 297
 
 
+def test_lines_with_a_third_of_the_words_changed_stay(spark):
+    hashes = [[int(h) for h in own] for own in np.random.default_rng(2).integers(-1 << 62, 1 << 62, (4000, 13))]
+    rows = spark.createDataFrame([(h[:10], h[:7] + h[10:]) for h in hashes], "a array<long>, b array<long>")
+    assert rows.where(lines.similar(lines.letters(F.col("a")), lines.letters(F.col("b")), 80)).count() <= 2
+
+
 def test_all_groups_of_a_block_are_compared(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK_LINES", 3)
     texts = ["abcdefghij", "klmnopqrst", "klmnopqrsX", "0123456789", "012345678X", "uvwxyzABCD"]
@@ -235,6 +260,12 @@ def test_notice_with_changed_words(spark):
     assert {r.doc_id: r.labels for r in found.collect()} == {1: "bsd", 2: ""}
 
 
+def test_repeated_fragments_are_no_notice(spark):
+    texts = ["free of charge " * 25, "cc by nc " * 4]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.labels for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == ["", "cc-by"]
+
+
 def test_archive_round_trip(spark):
     pages = [(3, "http://a/1", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://a/\r\n2", None), (9, "http://b", ""), (4, "u", "<b>" * 9999)]
     path = new_work_dir(spark, "test-archive")
@@ -252,7 +283,7 @@ def test_archive_round_trip(spark):
 
 def test_mix_meets_targets(docs):
     rows = mixing.mix_sources(docs).toPandas()
-    assert rows.doc_id.tolist().sort() == list(reference.texts_of(docs)).sort()
+    assert sorted(rows.doc_id) == sorted(reference.texts_of(docs))
     assert (rows.taken <= 3 * rows["size"]).all()
     for _, own in rows.groupby("source", dropna=False):
         assert abs(own.taken.sum() - own.target.max()) <= max(2 * mixing.BLOCK_WORDS, 0.05 * own.target.max())
