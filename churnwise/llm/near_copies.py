@@ -8,8 +8,8 @@ copy another one, found in an order of their own that is the same for all docume
 Documents that agree on one band of registers are candidates. Each is first
 compared with one leader per band, the member that shares most bands with others:
 in a family of copies that is the original, which joins the family up without
-comparing all its pairs. Only what is then still apart in a band is compared pair
-by pair. A candidate must look similar by its registers, corrected for agreement by
+comparing all its pairs. What is then still apart in a band is compared pair by pair,
+unless the distances to the leader rule a pair out. A candidate must look similar by its registers, corrected for agreement by
 chance, and is then confirmed on the full sets of shingles.
 """
 
@@ -112,23 +112,24 @@ def _look_similar(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFr
     return possible.mapInArrow(check, "a bigint, b bigint")
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full sets have 100 * intersection >= ``percent`` * union."""
+def _similarities(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``a``, ``b`` and how many shingles their full sets have in common (``shared``) and in all (``total``)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, last, leader = [], None, None
+            shared, total, last, leader = [], [], None, None
             for a, b in zip(batch.column("text_a"), batch.column("text_b")):
                 b = b.as_py()
                 if b != last:  # leaders come many times in a row
                     last, leader = b, shingles(_words(b), width)
                 own = shingles(_words(a.as_py()), width)
-                shared = len(np.intersect1d(own, leader, assume_unique=True))
-                kept.append(100 * shared >= percent * (len(own) + len(leader) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                shared.append(len(np.intersect1d(own, leader, assume_unique=True)))
+                total.append(len(own) + len(leader) - shared[-1])
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(total, pa.int64())],
+                                             ["a", "b", "shared", "total"])
 
     text = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").cast("binary").alias(f"text_{name}"))
-    return pairs.join(text("a"), "a").join(text("b"), "b").mapInArrow(compare, "a bigint, b bigint")
+    return pairs.join(text("a"), "a").join(text("b"), "b").mapInArrow(compare, "a bigint, b bigint, shared bigint, total bigint")
 
 
 def _band_members(sketches: DataFrame) -> DataFrame:
@@ -140,25 +141,33 @@ def _band_members(sketches: DataFrame) -> DataFrame:
     return banded.join(shared, "band")
 
 
-def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Each document with the leader of each of its bands."""
+def _with_leader(members: DataFrame) -> DataFrame:
+    """``band``, ``doc_id`` and the band's ``leader``."""
     known = members.groupBy("doc_id").agg(F.sum("members").alias("known"))
     leaders = (members.join(known, "doc_id").groupBy("band")
                .agg(F.max_by("doc_id", F.struct("known", -F.col("doc_id"))).alias("leader")))
-    return (members.join(leaders, "band").where("doc_id <> leader")
-            .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct())
+    return members.join(leaders, "band").select("band", "doc_id", "leader")
 
 
-def _pairs_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of one band in different groups: all that are outside the band's largest group, with all others."""
-    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("own"))
+def _pairs_apart(led: DataFrame, measured: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one band in different groups that may still be similar, each with one outside the band's largest group.
+
+    Jaccard distances obey the triangle inequality: two documents can't be nearer to each other than their distances
+    to the leader differ. A distance that wasn't measured is beyond twice the limit.
+    """
+    limit = 1 - percent / 100 + 1e-9
+    away = F.when(F.col("doc_id") == F.col("leader"), 0.0).otherwise(1 - F.col("shared") / F.col("total"))
+    grouped = (led.join(measured.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "shared", "total"), ["doc_id", "leader"], "left")
+               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("band", "doc_id", F.coalesce("component", "doc_id").alias("own"),
+                       F.coalesce(away, F.lit(2 * limit)).alias("least"), F.coalesce(away, F.lit(1.0)).alias("most")))
     main = (grouped.groupBy("band", "own").count().groupBy("band")
             .agg(F.max_by("own", F.struct("count", "own")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n"))
     apart = grouped.join(main, "band")
-    outside = apart.where("own <> main").select("band", F.col("doc_id").alias("x"), F.col("own").alias("own_x"))
-    return (outside.join(apart, "band").where("own_x <> own")
-            .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct())
+    outside = apart.where("own <> main").select("band", *[F.col(c).alias(f"{c}_x") for c in ("doc_id", "own", "least", "most")])
+    near = (F.col("least_x") - F.col("most") <= limit) & (F.col("least") - F.col("most_x") <= limit)
+    return (outside.join(apart, "band").where((F.col("own_x") != F.col("own")) & near)
+            .select(F.least("doc_id_x", "doc_id").alias("a"), F.greatest("doc_id_x", "doc_id").alias("b")).distinct())
 
 
 def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
@@ -180,11 +189,15 @@ def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 85) -> Dat
     sets = named.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     first = named.join(sets, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
 
-    _band_members(first).write.parquet(f"{path}/bands")
-    members = spark.read.parquet(f"{path}/bands")
-    links = _confirm(_look_similar(_leader_pairs(members), first, percent), docs, width, percent).checkpoint()
-    rest = _look_similar(_pairs_apart(members, connected_components(links)), first, percent)
-    groups = connected_components(links.unionByName(_confirm(rest, docs, width, percent)))
+    _with_leader(_band_members(first)).write.parquet(f"{path}/bands")
+    led = spark.read.parquet(f"{path}/bands")
+    with_leader = led.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    linked = f"100 * shared >= {percent} * total"
+    # Measured up to twice the distance of a link: what is farther from a leader can't be linked with its copies.
+    measured = _similarities(_look_similar(with_leader, first, 2 * percent - 100), docs, width).checkpoint()
+    links = measured.where(linked).select("a", "b")
+    rest = _look_similar(_pairs_apart(led, measured, connected_components(links), percent), first, percent)
+    groups = connected_components(links.unionByName(_similarities(rest, docs, width).where(linked).select("a", "b")))
     by_set = (sets.join(groups, F.col("doc_id") == F.col("node"), "left")
               .select("set_key", F.coalesce("component", "doc_id").alias("component_id")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
