@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
-from churnwise.llm.expressions import rolling_hashes
+from churnwise.llm.expressions import let, rolling_hashes
 from churnwise.session import new_work_dir
 
 #: Votes on five bits are summed in one number, in lanes of 12 bits whose highest stays free for the verdict.
@@ -40,28 +40,24 @@ def normalised(line: Column) -> Column:
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` from 0 and normalised ``line`` of every line; none for a null text."""
+    """``doc_id``, ``line_no`` from 0, ``line`` and its ``line_key`` of every line; none for a null text."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .select("doc_id", "line_no", normalised(F.col("line")).alias("line")))
+            .select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), "line"))
 
 
-def with_simhash(lines: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line_key`` and the SimHash ``blocks`` of lines of ``least_words`` or more.
+def simhashes(lines: DataFrame) -> DataFrame:
+    """``line_key`` and the SimHash ``blocks`` of lines given by ``line_key`` and their ``words``; each word votes on every bit.
 
-    Each word votes on every bit. A line of 2,047 words or more comes in parts, numbered by
-    ``part``, that have their count ``n`` and their ``sums`` of votes in place of blocks: see :func:`long_simhash`.
+    Votes are summed in parts of fewer than 2,048 words, of which only very long lines have several.
     """
-    words = F.split("line", " ")
-    tokens = (lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), F.posexplode(words).alias("at", "word"))
-              .select("doc_id", "line_no", "line_key", F.floor(F.col("at") / MOST_COUNTED).cast("int").alias("part"),
+    tokens = (lines.select("line_key", F.posexplode("words").alias("at", "word"))
+              .select("line_key", F.floor(F.col("at") / MOST_COUNTED).cast("int").alias("part"),
                       F.xxhash64("word").alias("h1"), F.xxhash64("word", F.lit(1)).alias("h2")))
     sums = []
     for k in range(BLOCKS * BLOCK_SUMS):
         source, shift = ("h1", k) if k < LANE else ("h2", k - LANE)
         sums.append(F.sum(F.shiftrightunsigned(source, shift).bitwiseAND(F.lit(LOWEST))).alias(f"s{k}"))
-    voted = tokens.groupBy("doc_id", "line_no", "line_key", "part").agg(F.count("*").alias("n"), *sums)
-    # Counted here: an earlier filter would split every line twice.
-    voted = voted.where((F.col("n") >= least_words) | (F.col("part") > 0))
+    voted = tokens.groupBy("line_key", "part").agg(F.count("*").alias("n"), *sums)
     # A lane's highest bit is set if more than half of the words voted for its bit.
     voted = voted.withColumn("short", (MOST_COUNTED - F.floor(F.col("n") / 2)) * F.lit(LOWEST))
     blocks = []
@@ -69,32 +65,32 @@ def with_simhash(lines: DataFrame, least_words: int) -> DataFrame:
         verdicts = [F.shiftright((F.col(f"s{at + k}") + F.col("short")).bitwiseAND(F.lit(LOWEST << LANE - 1)), k)
                     for k in range(BLOCK_SUMS)]
         blocks.append(reduce(Column.bitwiseOR, verdicts))
-    whole = (F.col("part") == 0) & (F.col("n") < MOST_COUNTED)
-    return voted.select("doc_id", "line_no", "line_key", "part", "n", F.when(whole, F.array(*blocks)).alias("blocks"),
-                        F.when(~whole, F.array(*[f"s{k}" for k in range(len(sums))])).alias("sums"))
+    part = F.struct("n", F.array(*blocks).alias("blocks"), F.array(*[f"s{k}" for k in range(len(sums))]).alias("sums"))
+    return (voted.groupBy("line_key").agg(F.collect_list(part).alias("parts"))
+            .select("line_key", F.when(F.size("parts") == 1, F.col("parts")[0]["blocks"]).otherwise(joint_blocks(F.col("parts")))
+                    .alias("blocks")))
 
 
-def long_simhash(lines: DataFrame) -> DataFrame:
-    """``line_key`` and ``blocks`` of the lines that :func:`with_simhash` left in parts, from the votes of all parts."""
-    parts = (lines.where("sums is not null").groupBy("line_key", "part")
-             .agg(F.first("n").alias("n"), F.first("sums").alias("sums")))
-    lanes = F.array(*[F.shiftrightunsigned("packed", LANE * k).bitwiseAND(F.lit((1 << LANE) - 1)) for k in range(LANES)])
-    votes = (parts.select("line_key", "n", F.posexplode("sums").alias("k", "packed"))
-             .select("line_key", "n", "k", F.posexplode(lanes).alias("lane", "votes"))
-             .groupBy("line_key", "k", "lane").agg((F.sum("votes") * 2 > F.sum("n")).cast("bigint").alias("bit")))
-    place = F.expr(f"cast({LANE} * lane + {LANE - 1} - k % {BLOCK_SUMS} as int)")
-    return (votes.groupBy("line_key", F.expr(f"k div {BLOCK_SUMS}").alias("block"))
-            .agg(F.sum(F.call_function("shiftleft", "bit", place)).alias("bits"))
-            .groupBy("line_key").agg(F.array_sort(F.collect_list(F.struct("block", "bits")))["bits"].alias("blocks")))
+def joint_blocks(parts: Column) -> Column:
+    """The SimHash blocks of a line from the votes of all its parts."""
+    words = F.aggregate(parts, F.lit(0).cast("bigint"), lambda total, part: total + part["n"])
 
+    def bit(block: int, k: int, lane: int) -> Column:
+        votes = F.aggregate(parts, F.lit(0).cast("bigint"), lambda total, part: total + F.shiftrightunsigned(
+            part["sums"][block * BLOCK_SUMS + k], LANE * lane).bitwiseAND(F.lit((1 << LANE) - 1)))
+        return F.when(votes * 2 > words, F.lit(1 << LANE * lane + LANE - 1 - k)).otherwise(F.lit(0)).cast("bigint")
 
-def word_hashes(line: Column) -> Column:
-    return F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
+    return F.array(*[reduce(Column.bitwiseOR, [bit(block, k, lane) for k in range(BLOCK_SUMS) for lane in range(LANES)])
+                     for block in range(BLOCKS)])
+
+
+def word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def letters(hashes: Column) -> Column:
-    """One of 53,248 characters for each word, so that edit distance counts words and long lines stay cheap."""
-    codes = F.transform(hashes, lambda h: F.lpad(F.hex(F.pmod(h, F.lit(0xD000)) + 0x800), 4, "0"))
+    """One of 51,200 characters for each word, so that edit distance counts words and long lines stay cheap."""
+    codes = F.transform(hashes, lambda h: F.hex(F.pmod(h, F.lit(0xC800)) + 0x1000))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
@@ -103,11 +99,26 @@ def run_keys(hashes: Column) -> Column:
 
     A line of five words also gets a key without its middle word, whose change leaves no run of three.
     """
-    runs = F.slice(F.array_sort(F.array_distinct(rolling_hashes(hashes, RUN))), 1, RUN_KEYS)
+    runs = F.slice(F.sort_array(F.array_distinct(rolling_hashes(hashes, RUN))), 1, RUN_KEYS)
     around = F.when(F.size(hashes) == 5, F.array(F.xxhash64(*[F.get(hashes, F.lit(k)) for k in (0, 1, 3, 4)])))
     return F.concat(runs, F.coalesce(around, F.array().cast("array<bigint>")))
 
 
+def comparable_lines(lines: DataFrame, least_words: int) -> DataFrame:
+    """``line_key``, ``line`` (as :func:`letters`), ``sketch`` and ``keys`` of each different line of enough words.
+
+    Lines that differ only in case or punctuation have different ``line_key`` but everything else in common.
+    """
+    different = lines.groupBy("line_key").agg(F.first("line").alias("line"))
+    words = different.select("line_key", F.split(normalised(F.col("line")), " ").alias("words"))
+    texts = words.select("line_key", let(word_hashes(F.col("words")), lambda hashes: F.when(
+        F.size(hashes) >= least_words, F.struct(letters(hashes).alias("line"), run_keys(hashes).alias("runs")))).alias("text"))
+    sketch = F.col("blocks")[0].bitwiseOR(F.shiftrightunsigned(F.col("blocks")[1], BLOCK_SUMS))
+    block_keys = F.transform("blocks", lambda bits, k: F.xxhash64(k, bits))
+    return (texts.join(simhashes(words), "line_key").where("text is not null")
+            .select("line_key", "text.line", sketch.alias("sketch"), F.concat(block_keys, "text.runs").alias("keys")))
+
+
 def similar(a: Column, b: Column, percent: int) -> Column:
     """Whether at most ``100 - percent`` of a hundred words must be changed, added or removed between two lines."""
     most = F.floor(F.greatest(F.length(a), F.length(b)) * (100 - percent) / 100).cast("int")
@@ -122,6 +133,12 @@ def _links(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
             .where(similar(F.col("line_a"), F.col("line_b"), percent)).select("a", "b").checkpoint())
 
 
+def _alike(percent: int) -> Column:
+    """Whether lengths and SimHashes leave it open that two lines are similar; spares most pairs the comparison."""
+    few_edits = F.abs(F.col("words") - F.col("words_a")) * 100 <= F.greatest("words", "words_a") * (100 - percent)
+    return few_edits & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("sketch_a"))) <= FARTHEST)
+
+
 def similar_lines(lines: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar lines that have one of their ``keys`` in common.
 
@@ -131,15 +148,20 @@ def similar_lines(lines: DataFrame, percent: int) -> DataFrame:
     """
     spark = lines.sparkSession
     path = new_work_dir(spark, "line-blocks")
-    keyed = lines.select("line_key", "sketch", F.length("line").alias("words"), F.explode("keys").alias("key"))
+    keyed = lines.select("line_key", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("line_key").alias("low"), F.count("*").alias("size")).where("size > 1")
     keyed.join(shared, "key").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
-    links = _links(members.where("line_key <> low").select(F.col("low").alias("a"), F.col("line_key").alias("b")), lines, percent)
+    brief = lines.select("line_key", "sketch", F.length("line").alias("words"))
+    lows = brief.select(F.col("line_key").alias("low"), F.col("sketch").alias("sketch_a"), F.col("words").alias("words_a"))
+    stars = (members.where("line_key <> low").select("low", "line_key").distinct().join(brief, "line_key").join(lows, "low")
+             .where(_alike(percent)).select(F.col("low").alias("a"), F.col("line_key").alias("b")))
+    links = _links(stars, lines, percent)
 
     groups = connected_components(links)
-    grouped = (members.where("size > 2").join(groups, F.col("line_key") == F.col("node"), "left")
-               .select("key", "line_key", "sketch", "words", "low", F.coalesce("component", "line_key").alias("group")))
+    grouped_lines = (brief.join(groups, F.col("line_key") == F.col("node"), "left")
+                     .select("line_key", "sketch", "words", F.coalesce("component", "line_key").alias("group")))
+    grouped = members.where("size > 2").join(grouped_lines, "line_key").select("key", "low", *grouped_lines.columns)
     main = (grouped.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
             .agg(F.max("n").alias("most"), F.max_by("group", F.struct("n", "group")).alias("main"), F.sum("n").alias("size"))
             .where("most < size").select("key", "main", F.ceil(F.col("size") / BLOCK_LINES).alias("parts")))
@@ -149,10 +171,8 @@ def similar_lines(lines: DataFrame, percent: int) -> DataFrame:
         F.col(c).alias(f"{c}_a") for c in ("line_key", "sketch", "words", "group")])
     everyone = apart.select("key", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
                             "line_key", "sketch", "words", "group", "main")
-    few_edits = F.abs(F.col("words") - F.col("words_a")) * 100 <= F.greatest("words", "words_a") * (100 - percent)
-    near = F.bit_count(F.col("sketch").bitwiseXOR(F.col("sketch_a"))) <= FARTHEST
     once = (F.col("group") == F.col("main")) | (F.col("line_key_a") < F.col("line_key"))
-    pairs = (outside.join(everyone, ["key", "part"]).where((F.col("group") != F.col("group_a")) & once & few_edits & near)
+    pairs = (outside.join(everyone, ["key", "part"]).where((F.col("group") != F.col("group_a")) & once & _alike(percent))
              .select(F.least("line_key", "line_key_a").alias("a"), F.greatest("line_key", "line_key_a").alias("b")))
     return links.unionByName(_links(pairs, lines, percent))
 
@@ -167,21 +187,13 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, percent: int = 80) ->
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "line-groups")
-    with_simhash(numbered_lines(docs), least_words).write.parquet(f"{path}/lines")
-    lines = spark.read.parquet(f"{path}/lines")
-    hashed = (lines.where("blocks is not null").groupBy("line_key").agg(F.first("blocks").alias("blocks"))
-              .unionByName(long_simhash(lines)))
-    texts = (numbered_lines(docs).select(F.xxhash64("line").alias("line_key"), word_hashes(F.col("line")).alias("hashes"))
-             .select("line_key", letters(F.col("hashes")).alias("line"), run_keys(F.col("hashes")).alias("runs"))
-             .where(F.length("line") >= least_words)
-             .groupBy("line_key").agg(F.first("line").alias("line"), F.first("runs").alias("runs")))
-    sketch = F.col("blocks")[0].bitwiseOR(F.shiftrightunsigned(F.col("blocks")[1], BLOCK_SUMS))
-    block_keys = F.transform("blocks", lambda bits, k: F.xxhash64(k, bits))
-    (hashed.join(texts, "line_key").select("line_key", "line", sketch.alias("sketch"), F.concat(block_keys, "runs").alias("keys"))
-     .write.parquet(f"{path}/distinct"))
-    groups = connected_components(similar_lines(spark.read.parquet(f"{path}/distinct"), percent))
-    grouped = (lines.where("part = 0").select("doc_id", "line_no", "line_key").join(groups, F.col("line_key") == F.col("node"), "left")
-               .select("doc_id", "line_no", F.coalesce("component", "line_key").alias("group")))
+    lines = numbered_lines(docs)
+    comparable_lines(lines, least_words).write.parquet(f"{path}/lines")
+    different = spark.read.parquet(f"{path}/lines")
+    groups = connected_components(similar_lines(different, percent))
+    counted = (different.select("line_key").join(groups, F.col("line_key") == F.col("node"), "left")
+               .select("line_key", F.coalesce("component", "line_key").alias("group")))
+    grouped = lines.select("doc_id", "line_no", "line_key").join(counted, "line_key").select("doc_id", "line_no", "group")
     firsts = (grouped.groupBy("group").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
               .where("n > 1"))
     return grouped.join(firsts, "group").where(F.struct("doc_id", "line_no") != F.col("first")).select("doc_id", "line_no", "group")

@@ -186,12 +186,11 @@ def test_every_word_of_a_long_line_votes(spark):
 
 
 def test_long_lines_have_the_simhash_of_short_ones(spark, monkeypatch):
-    docs = spark.createDataFrame([(k, " ".join(f"w{k}x{i % 37}" for i in range(20 + 9 * k))) for k in range(9)],
-                                 "doc_id long, text string")
-    whole = {r.line_key: r.blocks for r in lines.with_simhash(lines.numbered_lines(docs), 5).collect()}
+    rows = [(k, [f"w{k}x{i % 37}" for i in range(20 + 9 * k)]) for k in range(9)]
+    table = spark.createDataFrame(rows, "line_key long, words array<string>")
+    whole = {r.line_key: r.blocks for r in lines.simhashes(table).collect()}
     monkeypatch.setattr(lines, "MOST_COUNTED", 15)
-    parts = lines.with_simhash(lines.numbered_lines(docs), 5)
-    assert {r.line_key: r.blocks for r in lines.long_simhash(parts).collect()} == whole
+    assert {r.line_key: r.blocks for r in lines.simhashes(table).collect()} == whole
 
 
 def test_lines_with_a_fifth_of_the_words_changed_are_linked(spark):
