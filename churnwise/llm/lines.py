@@ -1,6 +1,6 @@
 """Remove lines that repeat, word for word or nearly so, anywhere in the corpus.
 
-Lines are normalised and get a 90-bit SimHash. Lines that agree in one of its
+Lines that differ are normalised and get a 90-bit SimHash. Lines that agree in one of its
 three blocks meet in a join, and so do lines that share one of a few runs of
 three words: a changed word in five flips about 18 of the 90 bits, too many for
 blocks alone. Within a block, all lines that are not in one group yet are
@@ -46,9 +46,9 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """``line_key`` and the SimHash ``blocks`` of lines given by ``line_key`` and their ``words``; each word votes on every bit.
+    """``line_key``, number of words ``n`` and SimHash ``blocks`` of lines given by ``line_key`` and ``words``.
 
-    Votes are summed in parts of fewer than 2,048 words, of which only very long lines have several.
+    Each word votes on every bit. Votes are summed in parts of fewer than 2,048 words; only very long lines have several.
     """
     tokens = (lines.select("line_key", F.posexplode("words").alias("at", "word"))
               .select("line_key", F.floor(F.col("at") / MOST_COUNTED).cast("int").alias("part"),
@@ -66,8 +66,8 @@ def simhashes(lines: DataFrame) -> DataFrame:
                     for k in range(BLOCK_SUMS)]
         blocks.append(reduce(Column.bitwiseOR, verdicts))
     part = F.struct("n", F.array(*blocks).alias("blocks"), F.array(*[f"s{k}" for k in range(len(sums))]).alias("sums"))
-    return (voted.groupBy("line_key").agg(F.collect_list(part).alias("parts"))
-            .select("line_key", F.when(F.size("parts") == 1, F.col("parts")[0]["blocks"]).otherwise(joint_blocks(F.col("parts")))
+    return (voted.groupBy("line_key").agg(F.sum("n").alias("n"), F.collect_list(part).alias("parts"))
+            .select("line_key", "n", F.when(F.size("parts") == 1, F.col("parts")[0]["blocks"]).otherwise(joint_blocks(F.col("parts")))
                     .alias("blocks")))
 
 
@@ -111,11 +111,13 @@ def comparable_lines(lines: DataFrame, least_words: int) -> DataFrame:
     """
     different = lines.groupBy("line_key").agg(F.first("line").alias("line"))
     words = different.select("line_key", F.split(normalised(F.col("line")), " ").alias("words"))
-    texts = words.select("line_key", let(word_hashes(F.col("words")), lambda hashes: F.when(
-        F.size(hashes) >= least_words, F.struct(letters(hashes).alias("line"), run_keys(hashes).alias("runs")))).alias("text"))
+    texts = words.select("line_key", let(word_hashes(F.col("words")), lambda hashes: F.struct(
+        letters(hashes).alias("line"), run_keys(hashes).alias("runs"))).alias("text"))
+    # The votes tell the number of words: a filter on the texts would compute them twice.
+    voted = simhashes(words).where(F.col("n") >= least_words)
     sketch = F.col("blocks")[0].bitwiseOR(F.shiftrightunsigned(F.col("blocks")[1], BLOCK_SUMS))
     block_keys = F.transform("blocks", lambda bits, k: F.xxhash64(k, bits))
-    return (texts.join(simhashes(words), "line_key").where("text is not null")
+    return (texts.join(voted, "line_key")
             .select("line_key", "text.line", sketch.alias("sketch"), F.concat(block_keys, "text.runs").alias("keys")))
 
 
@@ -184,6 +186,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, percent: int = 80) ->
     are equal once normalised repeat each other, and so do lines of a similarity of
     ``percent`` or more that a SimHash block or a run of words brings together; groups are
     connected. Lines of fewer than ``least_words`` words never count, nor do null texts.
+    Rows that share a ``doc_id`` are one document: their lines of one number are one place, and no repeats of each other.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "line-groups")

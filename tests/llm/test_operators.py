@@ -185,6 +185,13 @@ def test_every_word_of_a_long_line_votes(spark):
     assert sorted(r.doc_id for r in found) == [1, 3, 5, 7, 9, 11]
 
 
+def test_rows_of_one_document_do_not_repeat_each_other(spark):
+    line = "five words stand right here"
+    rows = spark.createDataFrame([(1, line), (1, line), (2, line.upper() + "!"), (3, None)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in lines.drop_repeated_lines(rows).where("text is not null").collect()) == [
+        (1, line), (1, line), (2, "")]
+
+
 def test_long_lines_have_the_simhash_of_short_ones(spark, monkeypatch):
     rows = [(k, [f"w{k}x{i % 37}" for i in range(20 + 9 * k)]) for k in range(9)]
     table = spark.createDataFrame(rows, "line_key long, words array<string>")
