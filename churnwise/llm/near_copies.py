@@ -8,9 +8,10 @@ copy another one, found in an order of their own that is the same for all docume
 Documents that agree on one band of registers are candidates. Each is first
 compared with one leader per band, the member that shares most bands with others:
 in a family of copies that is the original, which joins the family up without
-comparing all its pairs. What is then still apart in a band is compared pair by pair,
-unless the distances to the leader rule a pair out. A candidate must look similar by its registers, corrected for agreement by
-chance, and is then confirmed on the full sets of shingles.
+comparing all its pairs. What is then still apart around a leader meets in cells of
+bounded size, where one task compares it, so that no pair becomes a row. A candidate
+must look similar by its registers, corrected for agreement by chance, and is then
+confirmed on the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -149,28 +150,80 @@ def _with_leader(members: DataFrame) -> DataFrame:
     return members.join(leaders, "band").select("band", "doc_id", "leader")
 
 
-def _pairs_apart(led: DataFrame, measured: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one band in different groups that may still be similar, each with one outside the band's largest group.
+def _apart(led: DataFrame, groups: DataFrame) -> DataFrame:
+    """``leader``, ``doc_id``, group ``own`` and whether that is ``outside`` the largest one, where a leader's bands hold several."""
+    members = (led.select("leader", "doc_id").distinct().join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("leader", "doc_id", F.coalesce("component", "doc_id").alias("own")))
+    main = (members.groupBy("leader", "own").count().groupBy("leader")
+            .agg(F.max_by("own", F.struct("count", "own")).alias("main"), F.count("*").alias("n")).where("n > 1"))
+    return members.join(main, "leader").select("leader", "doc_id", "own", (F.col("own") != F.col("main")).alias("outside"))
 
-    Jaccard distances obey the triangle inequality: two documents can't be nearer to each other than their distances
-    to the leader differ. A distance that wasn't measured is beyond twice the limit.
+
+def _with_shingles(chosen: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The ``chosen`` sketches with their full sets as ``shingles``."""
+    columns = ["doc_id", "n_shingles", "registers"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_text_size([batch], "text", SLICE_BYTES):
+                sets = [shingles(_words(text.as_py()), width).tobytes() for text in part.column("text")]
+                yield pa.RecordBatch.from_arrays([*part.select(columns).columns, pa.array(sets, pa.binary())], [*columns, "shingles"])
+
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).dropDuplicates(["doc_id"])
+    return chosen.select(*columns).join(texts, "doc_id").mapInArrow(
+        cut, "doc_id bigint, n_shingles bigint, registers binary, shingles binary")
+
+
+def _cells(apart: DataFrame, sets: DataFrame, cell_shingles: int) -> DataFrame:
+    """Each leader's documents dealt to cells ``leader``, ``i``, ``j``, so that all outside ones meet all others in one of them.
+
+    A cell holds about ``cell_shingles`` of either side, where registers count like shingles.
     """
-    limit = 1 - percent / 100 + 1e-9
-    away = F.when(F.col("doc_id") == F.col("leader"), 0.0).otherwise(1 - F.col("shared") / F.col("total"))
-    grouped = (led.join(measured.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "shared", "total"), ["doc_id", "leader"], "left")
-               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("band", "doc_id", F.coalesce("component", "doc_id").alias("own"),
-                       F.coalesce(away, F.lit(2 * limit)).alias("least"), F.coalesce(away, F.lit(1.0)).alias("most")))
-    main = (grouped.groupBy("band", "own").count().groupBy("band")
-            .agg(F.max_by("own", F.struct("count", "own")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    apart = grouped.join(main, "band")
-    outside = apart.where("own <> main").select("band", *[F.col(c).alias(f"{c}_x") for c in ("doc_id", "own", "least", "most")])
-    near = (F.col("least_x") - F.col("most") <= limit) & (F.col("least") - F.col("most_x") <= limit)
-    return (outside.join(apart, "band").where((F.col("own_x") != F.col("own")) & near)
-            .select(F.least("doc_id_x", "doc_id").alias("a"), F.greatest("doc_id_x", "doc_id").alias("b")).distinct())
-
-
-def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
+    weight = F.col("n_shingles") + BUCKETS
+    parts = lambda of: F.greatest(F.ceil(F.sum(of) / cell_shingles), F.lit(1))
+    sized = apart.join(sets.select("doc_id", "n_shingles"), "doc_id")
+    parted = sized.join(sized.groupBy("leader").agg(
+        parts(F.when(F.col("outside"), weight)).alias("rows"), parts(weight).alias("columns")), "leader")
+    number = lambda count: F.pmod(F.xxhash64("doc_id"), count)
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+    asking = parted.where("outside").select("leader", "doc_id", "own", "outside", number("rows").alias("i"), every("columns").alias("j"))
+    asked = parted.select("leader", "doc_id", "own", F.lit(False).alias("outside"), number("columns").alias("j"), every("rows").alias("i"))
+    return asking.unionByName(asked).join(sets, "doc_id")
+
+
+def _links_in_cells(cells: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join up all groups of a cell with a pair of ``percent`` or more between them."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, own, outside, sizes = (table.column(c).to_numpy().copy() for c in ("doc_id", "own", "outside", "n_shingles"))
+        known = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, BUCKETS)
+        tokens, places = np.unique(np.frombuffer(b"".join(table.column("shingles").to_pylist()), np.uint64), return_inverse=True)
+        sets = np.split(places, np.cumsum(sizes)[:-1])
+        chance = chance_agreement(sizes, sizes)
+        links = []
+        for x in np.flatnonzero(outside):
+            fits = 100 * np.minimum(sizes, sizes[x]) >= percent * np.maximum(sizes, sizes[x])
+            near = np.flatnonzero(fits & ~outside & (own != own[x]))
+            agree = (known[near] == known[x]).mean(axis=1)
+            near = near[(agree - chance[x]) / (1 - chance[x]) >= percent / 100 - MARGIN]
+            if not len(near):
+                continue
+            held = np.zeros(len(tokens), bool)
+            held[sets[x]] = True
+            for y in near:
+                if own[y] == own[x]:  # joined up by a link just found
+                    continue
+                shared = np.count_nonzero(held[sets[y]])
+                if 100 * shared >= percent * (sizes[x] + sizes[y] - shared):
+                    links.append((ids[x], ids[y]))
+                    own[own == own[y]] = own[x]
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return cells.groupBy("leader", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
+def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 85, cell_shingles: int = 500_000) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words stand
@@ -180,6 +233,7 @@ def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 85) -> Dat
     lead to, and that document is ``kept``. Null and empty texts have no shingles and
     stay alone. Rows without a ``doc_id`` come back with null in the last two columns.
     Repeated rows of one ``doc_id`` come back as often, and should have one text.
+    A task compares sets of about twice ``cell_shingles`` in all.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "near-copies")
@@ -192,12 +246,13 @@ def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 85) -> Dat
     _with_leader(_band_members(first)).write.parquet(f"{path}/bands")
     led = spark.read.parquet(f"{path}/bands")
     with_leader = led.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    linked = f"100 * shared >= {percent} * total"
-    # Measured up to twice the distance of a link: what is farther from a leader can't be linked with its copies.
-    measured = _similarities(_look_similar(with_leader, first, 2 * percent - 100), docs, width).checkpoint()
-    links = measured.where(linked).select("a", "b")
-    rest = _look_similar(_pairs_apart(led, measured, connected_components(links), percent), first, percent)
-    groups = connected_components(links.unionByName(_similarities(rest, docs, width).where(linked).select("a", "b")))
+    links = (_similarities(_look_similar(with_leader, first, percent), docs, width)
+             .where(f"100 * shared >= {percent} * total").select("a", "b").checkpoint())
+    _apart(led, connected_components(links)).write.parquet(f"{path}/apart")
+    apart = spark.read.parquet(f"{path}/apart")
+    _with_shingles(first.join(apart, "doc_id", "left_semi"), docs, width).write.parquet(f"{path}/sets")
+    cells = _cells(apart, spark.read.parquet(f"{path}/sets"), cell_shingles)
+    groups = connected_components(links.unionByName(_links_in_cells(cells, percent)))
     by_set = (sets.join(groups, F.col("doc_id") == F.col("node"), "left")
               .select("set_key", F.coalesce("component", "doc_id").alias("component_id")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

@@ -17,8 +17,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, sf_small, source):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
-def test_families_whose_copies_differ_from_each_other(spark):
-    """Copies with changes of their own are alike only through the original, or through a chain."""
+@pytest.mark.parametrize("cell_shingles", [500_000, 3000])
+def test_families_whose_copies_differ_from_each_other(spark, cell_shingles):
+    """Copies with changes of their own are alike only through the original, or through a chain, also over several tasks."""
     random = np.random.default_rng(3)
     rows = []
     for family in range(12):
@@ -29,7 +30,7 @@ def test_families_whose_copies_differ_from_each_other(spark):
                 changed[at] = f"c{copy}x{at}"
             rows.append((len(rows) * 7 % 300, " ".join(changed if copy else words)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = near_copies.group_near_copies(docs).collect()
+    found = near_copies.group_near_copies(docs, cell_shingles=cell_shingles).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == reference.shingle_groups(dict(rows), 5, 85)
 
 
