@@ -113,7 +113,7 @@ def _look_similar(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFr
     return possible.mapInArrow(check, "a bigint, b bigint")
 
 
-def _similarities(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+def _similarities(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """``a``, ``b`` and how many shingles their full sets have in common (``shared``) and in all (``total``)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +129,7 @@ def _similarities(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(total, pa.int64())],
                                              ["a", "b", "shared", "total"])
 
-    text = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").cast("binary").alias(f"text_{name}"))
+    text = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(text("a"), "a").join(text("b"), "b").mapInArrow(compare, "a bigint, b bigint, shared bigint, total bigint")
 
 
@@ -159,18 +159,17 @@ def _apart(led: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(main, "leader").select("leader", "doc_id", "own", (F.col("own") != F.col("main")).alias("outside"))
 
 
-def _with_shingles(chosen: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The ``chosen`` sketches with their full sets as ``shingles``."""
-    columns = ["doc_id", "n_shingles", "registers"]
-
+def _with_shingles(chosen: DataFrame, width: int) -> DataFrame:
+    """The ``chosen`` sketches with their full sets as ``shingles`` in place of their texts."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_text_size([batch], "text", SLICE_BYTES):
-                sets = [shingles(_words(text.as_py()), width).tobytes() for text in part.column("text")]
-                yield pa.RecordBatch.from_arrays([*part.select(columns).columns, pa.array(sets, pa.binary())], [*columns, "shingles"])
+                sets = [shingles(_words(text.as_py()), width) for text in part.column("text")]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), part.column("registers"),
+                     pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "n_shingles", "registers", "shingles"])
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).dropDuplicates(["doc_id"])
-    return chosen.select(*columns).join(texts, "doc_id").mapInArrow(
+    return chosen.select("doc_id", "registers", "text").mapInArrow(
         cut, "doc_id bigint, n_shingles bigint, registers binary, shingles binary")
 
 
@@ -241,16 +240,21 @@ def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 85, cell_s
     known = spark.read.parquet(f"{path}/sketches")
     named = known.where("set_key is not null and doc_id is not null")
     sets = named.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    first = named.join(sets, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    first = named.join(sets, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     _with_leader(_band_members(first)).write.parquet(f"{path}/bands")
     led = spark.read.parquet(f"{path}/bands")
+    # Registers and texts are wide: from here on, only those of documents that share a band are moved.
+    close = named.select("doc_id", "n_shingles", "registers").join(led.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    close.join(texts, "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{path}/close")
+    close = spark.read.parquet(f"{path}/close")
     with_leader = led.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = (_similarities(_look_similar(with_leader, first, percent), docs, width)
+    links = (_similarities(_look_similar(with_leader, close, percent), close, width)
              .where(f"100 * shared >= {percent} * total").select("a", "b").checkpoint())
     _apart(led, connected_components(links)).write.parquet(f"{path}/apart")
     apart = spark.read.parquet(f"{path}/apart")
-    _with_shingles(first.join(apart, "doc_id", "left_semi"), docs, width).write.parquet(f"{path}/sets")
+    _with_shingles(close.join(apart, "doc_id", "left_semi"), width).write.parquet(f"{path}/sets")
     cells = _cells(apart, spark.read.parquet(f"{path}/sets"), cell_shingles)
     groups = connected_components(links.unionByName(_links_in_cells(cells, percent)))
     by_set = (sets.join(groups, F.col("doc_id") == F.col("node"), "left")

@@ -41,6 +41,15 @@ def test_rows_without_id_and_repeated_rows(spark):
         (0, 0, False), (2, 2, True), (4, 2, False), (4, 2, False), (9, 9, True)]
 
 
+def test_rows_of_one_id_with_different_texts(spark):
+    """Which text counts is open, but every row comes back."""
+    words = [f"w{k}" for k in range(40)]
+    texts = [" ".join([*words[:k], "new", *words[k:]]) for k in range(0, 40, 4)]
+    rows = [(k % 6, text) for k, text in enumerate([*texts, None, "", *texts[3:]])]
+    found = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == sorted(doc_id for doc_id, _ in rows)
+
+
 @pytest.mark.parametrize("size", [20, 200, 5000])
 def test_registers_estimate_similarity(size):
     random, orders = np.random.default_rng(size), near_copies._search_orders()
