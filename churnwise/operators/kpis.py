@@ -54,6 +54,33 @@ def reactivated_users_monthly(activity: DataFrame) -> DataFrame:
             .groupBy("month_start").agg(F.count_if("back").alias("reactivated_users")))
 
 
+def onboarding_funnel_monthly(users: DataFrame, events: DataFrame, days: int = 30) -> DataFrame:
+    """Per signup month: signups, and how many of them logged in, then used a feature, then exported a report.
+
+    Only events from the signup date through the ``days``-th day count, each step at or after the one before it.
+    Nothing puts a user's events in order, so an account with very many of them needs no task of its own: the first
+    login and the last export enclose a feature's use exactly if all three steps were taken.
+    """
+    since_signup = F.date_diff(F.to_date("event_time"), "created_at")
+    steps = (events.where(F.col("event_name").isin("login", "feature_used", "export_report"))
+             .select("user_id", "event_name", "event_time")
+             .join(users.select("user_id", "created_at"), "user_id")
+             .where((since_signup >= 0) & (since_signup < days)).select("user_id", "event_name", "event_time"))
+    when = lambda name: F.when(F.col("event_name") == name, F.col("event_time"))
+    ends = (steps.groupBy("user_id").agg(F.min(when("login")).alias("first_login"), F.max(when("feature_used")).alias("last_use"),
+                                         F.max(when("export_report")).alias("last_export"))
+            .where("first_login is not null"))
+    exported = (steps.where("event_name = 'feature_used'").join(ends.where("first_login <= last_export"), "user_id")
+                .where("event_time between first_login and last_export")
+                .groupBy("user_id").agg(F.lit(True).alias("exported")))
+    return (users.select("user_id", calendar.month_start(F.col("created_at")).alias("cohort_month"))
+            .join(ends, "user_id", "left").join(exported, "user_id", "left")
+            .groupBy("cohort_month").agg(
+                F.count("*").alias("signups"), F.count("first_login").alias("logged_in"),
+                F.count_if(F.col("last_use") >= F.col("first_login")).alias("used_feature"),
+                F.count("exported").alias("exported_report")))
+
+
 def active_customers(spine: DataFrame, stg_subscriptions: DataFrame) -> DataFrame:
     """Per spine day, distinct users with a subscription covering it.
 

@@ -176,6 +176,10 @@ class Layers:
     def reactivated_users_monthly(self) -> DataFrame:
         return kpis.reactivated_users_monthly(self.active_days)
 
+    @cached_property
+    def onboarding_funnel_monthly(self) -> DataFrame:
+        return kpis.onboarding_funnel_monthly(self.raw_users, self.raw_events)
+
     # marts
     @cached_property
     def user_daily(self) -> DataFrame:

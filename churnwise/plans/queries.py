@@ -132,6 +132,11 @@ def reactivated_users_monthly(spark, source_dir):
     return layers(spark, source_dir).reactivated_users_monthly
 
 
+def onboarding_funnel_monthly(spark, source_dir):
+    """How far each month's new customers get in their first 30 days: login, first feature, first exported report."""
+    return layers(spark, source_dir).onboarding_funnel_monthly
+
+
 def approx_daily_active_users(spark, source_dir):
     """HyperLogLog estimate of distinct active users per day, for very large event volumes."""
     return kpis.approx_daily_active_users(layers(spark, source_dir).active_days)
