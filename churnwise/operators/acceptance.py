@@ -10,8 +10,9 @@ first in arrival order wins.
 Known customers are joined, not collected: the join is planned by Spark and
 AQE (broadcast when the customer side is measured small, a shuffle join
 otherwise, with skewed partitions split). Keeping the first copy uses
-``row_number() == 1``, which Spark plans with a partial group limit before
-the shuffle, so even a key repeated millions of times ships one row per task.
+``row_number() == 1`` on rows that were dealt out by key, so rows are sorted once, in
+partitions whose size Spark chooses, and a key's copies beyond the first are
+dropped while they are read.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ def first_per_key(df: DataFrame, keys, order_by=ARRIVAL) -> DataFrame:
     """The first row of each key in ``order_by`` order."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc_nulls_last())
+    df = df.repartition(*keys)  # else each scan task sorts its whole split, which unpacks to gigabytes
     return (df.withColumn("_copy", F.row_number().over(w))
             .where(F.col("_copy") == 1).drop("_copy"))
 

@@ -25,7 +25,7 @@ from churnwise import schemas
 from churnwise.operators import kpis, staging, star
 from churnwise.plans.loading import append_new
 from churnwise.sources.files import file_system
-from churnwise.sources.inputs import ARRIVAL, table_path
+from churnwise.sources.inputs import ARRIVAL, file_within, table_path
 from churnwise.sources.warehouse import Warehouse
 
 DELTA_SCHEMAS = {
@@ -57,7 +57,7 @@ def read_feed_stream(spark: SparkSession, folder: str, name: str, schema: Struct
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return df.select(*[F.col(f.name) for f in schema.fields]).withColumn(ARRIVAL, F.struct(
-        F.col("_metadata.file_modification_time").alias("arrived"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos")))
+        F.col("_metadata.file_modification_time").alias("arrived"), file_within(name).alias("file"), F.col("_metadata.row_index").alias("pos")))
 
 
 def _activity_delta(fresh: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import churn_model
 from churnwise.plans import queries
 from churnwise.plans.queries import DEFAULTS
+from churnwise.sources.inputs import read_feed
 
 
 def test_approx_counts_within_five_percent(spark, sf_medium):
@@ -94,7 +95,22 @@ def test_user_daily_is_days_times_users(spark, sf_small):
 
 def test_first_copy_is_limited_before_the_shuffle(spark, sf_small):
     plan = queries.stg_events(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "WindowGroupLimit" in plan and "Partial" not in plan  # that sorted a scan task's whole split
+
+
+def test_rows_are_dealt_by_key_before_they_are_sorted(spark, sf_small):
+    plan = queries.stg_events(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    dealt = plan.index("hashpartitioning(event_id")
+    assert "REPARTITION_BY_COL" in plan[dealt:].split("\n")[0]
+    assert "Limit" not in plan[dealt:] and "Sort [event_id" not in plan[dealt:]
+
+
+def test_arrival_names_files_within_the_table(spark, tmp_path):
+    for part in ("b", "a"):
+        spark.range(2).coalesce(1).write.parquet(str(tmp_path / "product_events.parquet" / f"day={part}"))
+    found = read_feed(spark, str(tmp_path), "product_events").orderBy("arrival").collect()
+    assert [(r.day, r.arrival.pos) for r in found] == [("a", 0), ("a", 1), ("b", 0), ("b", 1)]
+    assert all(r.arrival.file.startswith(("/day=", "/day%3D")) for r in found)
 
 
 def test_hot_account_and_replayed_key(spark):
