@@ -69,6 +69,15 @@ def test_text_behind_json_is_not_json(spark):
     assert {r.t: r.ok for r in df.collect()} == dict(zip(texts, [True, False, False, False, False, True, None, True, False, False, True, False]))
 
 
+def test_flat_objects_are_told_from_damaged_ones(spark):
+    # Deliberately damaged JSON texts, made up for this test.
+    good = ['{ "a" : -1.5 , "b": null}', '{"a": "x y", "b": true, "c": 0}', '{"a": "\\u00e9"}', '{"a": 1e5}', '{"a": {"b": [1]}}', "{}"]
+    bad = ['{"a": 01}', '{"a": 1.}', '{"a": 1,}', '{"a" 1}', '{"a": "x}', '{"a": "\\x"}', '{"a": True}', '{"a": 1}}', '{a: 1}']
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", json_text.is_valid_json(F.col("t")).alias("ok"))
+    assert {r.t for r in df.where("ok").collect()} == set(good)
+    assert df.where(F.col("t").isin(good[:2]) & F.col("t").rlike(json_text.FLAT_OBJECT)).count() == 2
+
+
 def test_versions_tell_null_columns_apart(spark):
     at = dt.datetime(2024, 1, 1)
     df = spark.createDataFrame([("i", at, None), ("i", None, at)], "id string, paid_at timestamp, failed_at timestamp")
