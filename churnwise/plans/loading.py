@@ -16,6 +16,8 @@ from churnwise import schemas
 from churnwise.operators import acceptance, history, incremental, normalize, quality
 from churnwise.plans.concurrency import run_all
 from churnwise.plans.settings import RunSettings
+from churnwise.session import new_work_dir
+from churnwise.sources import files
 from churnwise.sources.inputs import SUBSCRIPTION_CHANGE_COLUMNS, SourceTables
 from churnwise.sources.warehouse import Staged, Warehouse, conform
 
@@ -142,11 +144,16 @@ def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame,
     """
     key, columns, tag, _ = acceptance.FEEDS[table]
     owner = F.expr("substr(subscription_id, 5)") if table == "raw_invoices" else F.col("user_id")
-    tagged = tag(without_erased(wh, batch, owner), extract).checkpoint(eager=True)
+    # As Parquet, a batch takes a fraction of a checkpoint's space.
+    aside = new_work_dir(wh.spark, f"batch-{table}")
+    files.note_made(aside)
+    tag(without_erased(wh, batch, owner), extract).write.option("compression", "zstd").parquet(aside)
+    tagged = wh.spark.read.parquet(aside)
     candidates = tagged.where(F.col(acceptance.RULE).isNull())
-    accepted = acceptance.first_per_key(candidates, key)
-    fresh = wh.stage(table, incremental.new_keys_only(accepted.select(*columns), wh.read(table), key, batch_keys=candidates),
-                     append=True)
+    accepted = acceptance.first_per_key(candidates, key).select(*columns)
+    if wh.exists(table):
+        accepted = incremental.new_keys_only(accepted, wh.read(table), key, batch_keys=candidates)
+    fresh = wh.stage(table, accepted, append=True)
     staged = [fresh] if fresh.rows or not wh.exists(table) else []
     if fresh.rows:
         staged += [wh.stage(sums, build(wh.read_staged(fresh)), append=True, counted=False) for sums, build in maintain]
@@ -156,6 +163,7 @@ def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame,
         staged.append(stage_rejects(wh, rejects_table(table), f"{table}:{batch_id}", rejected_rows, key, columns))
     if staged:
         wh.publish(*staged)
+    files.remove_made(wh.spark, aside)
     return fresh.rows, rejected
 
 

@@ -11,6 +11,7 @@ from churnwise.functions import json as json_text
 from churnwise.operators import incremental, quality
 from churnwise.plans import loading, warehouse_run
 from churnwise.plans.settings import RunSettings
+from churnwise.session import checkpoint_dir
 from churnwise.sources import export, files
 from churnwise.sources.inputs import SourceTables
 from churnwise.sources.warehouse import Warehouse
@@ -78,6 +79,17 @@ def test_flat_objects_are_told_from_damaged_ones(spark):
     assert df.where(F.col("t").isin(good[:2]) & F.col("t").rlike(json_text.FLAT_OBJECT)).count() == 2
 
 
+def test_batches_leave_only_what_they_add(spark):
+    source = SourceTables(spark, write_example(spark))
+    wh = warehouse_run.fresh_warehouse(spark, "batches")
+    shared = checkpoint_dir(spark)
+    size = lambda: sum(os.path.getsize(f"{folder}/{n}") for folder, _, found in os.walk(shared.removeprefix("file:"))
+                       if wh.root.removeprefix("file:") not in folder for n in found)
+    before = size()
+    loading.backfill_feeds(wh, source)
+    assert wh.row_count("raw_events") and size() == before
+
+
 def test_versions_tell_null_columns_apart(spark):
     at = dt.datetime(2024, 1, 1)
     df = spark.createDataFrame([("i", at, None), ("i", None, at)], "id string, paid_at timestamp, failed_at timestamp")
