@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from churnwise.functions import calendar
 
+#: Rows of the user-day panel that one task makes and sorts.
+PANEL_ROWS = 1_000_000
+
 
 def recent_days(spine: DataFrame, as_of, days_back: int = 90) -> DataFrame:
     """Spine days on or after ``as_of - days_back``, with no upper bound."""
@@ -14,39 +17,45 @@ def recent_days(spine: DataFrame, as_of, days_back: int = 90) -> DataFrame:
     return spine.where(F.col("date_day") >= first).select("date_day")
 
 
+def _by_day(facts: DataFrame, day: str, columns: list[str], name: str) -> DataFrame:
+    """One row per user: a map ``name`` from day to the ``columns`` of that day's fact."""
+    entry = F.struct(F.col(day), F.struct(*columns))
+    return facts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+
+
 def user_daily(spine: DataFrame, users: DataFrame, activity: DataFrame, support: DataFrame,
                as_of, days_back: int = 90) -> DataFrame:
     """Dense user-by-day panel of the recent spine days.
 
-    The spine is a contiguous range, so each user row expands to its days with
-    ``explode(sequence(...))`` over the range's two bounds rather than a join;
-    the bounds are two dates computed once. Both facts are filtered to the same days before the
-    two left joins on (day, user), so their scans prune by date.
+    The spine is a contiguous range between two dates computed once. Both facts are filtered to
+    the same days, so their scans prune by date, and joined to the users before each user expands to its
+    days with ``explode(sequence(...))``: users and facts are shuffled, the many times larger panel never is.
+    The facts have one row per user and day.
     """
     first_day, last_day = recent_days(spine, as_of, days_back).agg(
         F.min("date_day"), F.max("date_day")).first()
     lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    grid = users.select(
-        F.explode(calendar.day_range(lo, hi)).alias("date_day"),
-        "user_id", "industry", "region", "sales_rep", "signup_date",
-        "usage_score", "nps_score", "base_mrr")
     first = F.date_sub(calendar.as_date_literal(as_of), int(days_back))
-    act = activity.where(F.col("activity_date") >= first).select(
-        F.col("activity_date").alias("date_day"), "user_id", "event_count", "active_flag",
-        "feature_used_count")
-    sup = support.where(F.col("support_date") >= first).select(
-        F.col("support_date").alias("date_day"), "user_id", "tickets_created",
-        "avg_resolution_hours", "avg_csat")
-    joined = (grid.join(act, on=["date_day", "user_id"], how="left")
-              .join(sup, on=["date_day", "user_id"], how="left"))
+    act = _by_day(activity.where(F.col("activity_date") >= first), "activity_date",
+                  ["event_count", "active_flag", "feature_used_count"], "activity")
+    sup = _by_day(support.where(F.col("support_date") >= first), "support_date",
+                  ["tickets_created", "avg_resolution_hours", "avg_csat"], "support")
+    days = (last_day - first_day).days + 1 if first_day else 0
+    # Spark sizes partitions by what is shuffled, not by the panel that a task makes of it.
+    parts = users.count() * days // PANEL_ROWS + 1
+    grid = (users.repartition(parts, "user_id").join(act, on="user_id", how="left").join(sup, on="user_id", how="left")
+            .withColumn("date_day", F.explode(calendar.day_range(lo, hi))))
+    joined = grid.withColumns({"activity": F.try_element_at("activity", "date_day"),
+                               "support": F.try_element_at("support", "date_day")})
     return joined.select(
         "date_day", "user_id", "industry", "region", "sales_rep", "signup_date",
         "usage_score", "nps_score", "base_mrr",
-        F.coalesce(F.col("event_count"), F.lit(0)).cast("long").alias("event_count"),
-        F.coalesce(F.col("active_flag"), F.lit(0)).cast("int").alias("active_flag"),
-        F.coalesce(F.col("feature_used_count"), F.lit(0)).cast("long").alias("feature_used_count"),
-        F.coalesce(F.col("tickets_created"), F.lit(0)).cast("long").alias("tickets_created"),
-        F.col("avg_resolution_hours").cast("double"), F.col("avg_csat").cast("double"))
+        F.coalesce(F.col("activity.event_count"), F.lit(0)).cast("long").alias("event_count"),
+        F.coalesce(F.col("activity.active_flag"), F.lit(0)).cast("int").alias("active_flag"),
+        F.coalesce(F.col("activity.feature_used_count"), F.lit(0)).cast("long").alias("feature_used_count"),
+        F.coalesce(F.col("support.tickets_created"), F.lit(0)).cast("long").alias("tickets_created"),
+        F.col("support.avg_resolution_hours").cast("double").alias("avg_resolution_hours"),
+        F.col("support.avg_csat").cast("double").alias("avg_csat"))
 
 
 def subscription_monthly(billing: DataFrame, plans: DataFrame, churn: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from churnwise.operators import churn_model
+from churnwise.operators import churn_model, marts
 from churnwise.plans import queries
 from churnwise.plans.queries import DEFAULTS
 from churnwise.sources.inputs import read_feed
@@ -93,6 +93,29 @@ def test_user_daily_is_days_times_users(spark, sf_small):
     assert lay.user_daily.count() == days * lay.dim_user.count()
 
 
+def test_user_days_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(marts, "PANEL_ROWS", 3)
+    day = F.to_date(F.lit("2025-01-01"))
+    spine = spark.range(5).select(F.date_add(day, F.col("id").cast("int")).alias("date_day"))
+    users = spark.range(4).selectExpr("concat('u', id) user_id", "'a' industry", "'b' region", "'c' sales_rep", "date'2024-01-01' signup_date",
+                                      "1 usage_score", "2 nps_score", "3 base_mrr")
+    activity = spark.range(3).select(F.date_add(day, F.col("id").cast("int")).alias("activity_date"), F.lit("u1").alias("user_id"),
+                                     (F.col("id") + 7).alias("event_count"), F.lit(1).alias("active_flag"), F.lit(2).alias("feature_used_count"))
+    support = spark.range(1).select(day.alias("support_date"), F.lit("u2").alias("user_id"), F.lit(4).alias("tickets_created"),
+                                    F.lit(1.5).alias("avg_resolution_hours"), F.lit(None).cast("double").alias("avg_csat"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        panel = marts.user_daily(spine, users, activity, support, "2025-01-05")
+        plan = panel._jdf.queryExecution().executedPlan().toString()
+        found = {(r.user_id, r.date_day.day): (r.event_count, r.tickets_created, r.avg_resolution_hours) for r in panel.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange" not in plan[:plan.index("Generate")]  # whatever is done after users expand to their days
+    assert len(found) == 20 and {k: v for k, v in found.items() if v != (0, 0, None)} == {
+        ("u1", 1): (7, 0, None), ("u1", 2): (8, 0, None), ("u1", 3): (9, 0, None), ("u2", 1): (0, 4, 1.5)}
+
+
 def test_first_copy_is_limited_before_the_shuffle(spark, sf_small):
     plan = queries.stg_events(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" not in plan  # that sorted a scan task's whole split
