@@ -160,9 +160,10 @@ def event_keys(events: DataFrame) -> DataFrame:
 def pack_event_properties(stg: DataFrame, profile: DataFrame) -> DataFrame:
     """Clean properties JSON: source, integer usage score, and feature for feature_used.
 
-    NULL values are left out of the object.
+    NULL values are left out of the object. Scores are looked up in a hash map, so the many times
+    more events need not be sorted by user.
     """
-    scores = profile.select("user_id", F.col("usage_score").cast("int").alias("usage_score"))
+    scores = profile.select("user_id", F.col("usage_score").cast("int").alias("usage_score")).hint("shuffle_hash")
     joined = stg.join(scores, on="user_id", how="left")
     feature = F.when(F.col("event_name") == F.lit("feature_used"), F.col("feature"))
     packed = F.to_json(F.struct(

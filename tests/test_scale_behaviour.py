@@ -166,3 +166,30 @@ def test_hot_account_and_replayed_key(spark):
     assert fact == {k: (v, feature[k]) for k, v in expected.items()}
     keys = incremental.event_keys(src.events())
     assert keys.count() == 901 and keys.select("record_key").distinct().count() == 901
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
+    from churnwise.operators import acceptance
+
+    monkeypatch.setattr(acceptance, "TASK_ROWS", 100)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        rows = spark.range(2000).selectExpr("id % 1000 as key", "id as arrival")
+        firsts = acceptance.first_per_key(rows, "key", rows=2000).withColumn("task", F.spark_partition_id())
+        sizes = [r["count"] for r in firsts.groupBy("task").count().collect()]
+        assert len(sizes) > 10 and max(sizes) <= 100
+        assert firsts.where("arrival < 1000").count() == 1000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_events_are_not_sorted_by_user_to_find_scores(spark, sf_small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lay = queries.layers(spark, sf_small)
+        plan = queries.incremental.pack_event_properties(lay.stg_events, lay.user_profile)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin [user_id" in plan and "SortMergeJoin [user_id" not in plan[:plan.index("Window")]
