@@ -150,7 +150,7 @@ def append_new(wh: Warehouse, table: str, batch: DataFrame, extract: DataFrame,
     tag(without_erased(wh, batch, owner), extract).write.option("compression", "zstd").parquet(aside)
     tagged = wh.spark.read.parquet(aside)
     candidates = tagged.where(F.col(acceptance.RULE).isNull())
-    accepted = acceptance.first_per_key(candidates, key).select(*columns)
+    accepted = acceptance.first_per_key(candidates, key, rows=tagged.count()).select(*columns)
     if wh.exists(table):
         accepted = incremental.new_keys_only(accepted, wh.read(table), key, batch_keys=candidates)
     fresh = wh.stage(table, accepted, append=True)
