@@ -41,9 +41,9 @@ def user_daily(spine: DataFrame, users: DataFrame, activity: DataFrame, support:
     sup = _by_day(support.where(F.col("support_date") >= first), "support_date",
                   ["tickets_created", "avg_resolution_hours", "avg_csat"], "support")
     days = (last_day - first_day).days + 1 if first_day else 0
-    # Spark sizes partitions by what is shuffled, not by the panel that a task makes of it.
+    # Spark sizes partitions by what is shuffled, not by the panel that a task makes of it. A join would undo an earlier repartition.
     parts = users.count() * days // PANEL_ROWS + 1
-    grid = (users.repartition(parts, "user_id").join(act, on="user_id", how="left").join(sup, on="user_id", how="left")
+    grid = (users.join(act, on="user_id", how="left").join(sup, on="user_id", how="left").repartition(parts, "user_id")
             .withColumn("date_day", F.explode(calendar.day_range(lo, hi))))
     joined = grid.withColumns({"activity": F.try_element_at("activity", "date_day"),
                                "support": F.try_element_at("support", "date_day")})

@@ -111,6 +111,7 @@ def test_user_days_are_not_shuffled(spark, monkeypatch):
         found = {(r.user_id, r.date_day.day): (r.event_count, r.tickets_created, r.avg_resolution_hours) for r in panel.collect()}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.index(", 7), REPARTITION_BY_NUM") < plan.index("Join")  # 20 rows, 3 in a task, whatever the joins chose
     assert "Exchange" not in plan[:plan.index("Generate")]  # whatever is done after users expand to their days
     assert len(found) == 20 and {k: v for k, v in found.items() if v != (0, 0, None)} == {
         ("u1", 1): (7, 0, None), ("u1", 2): (8, 0, None), ("u1", 3): (9, 0, None), ("u2", 1): (0, 4, 1.5)}
